@@ -1,0 +1,59 @@
+"""Comparing a query's result with a DuckDB statement over the same Parquet tables.
+
+Used by the tests: each reference statement reads views named after the tables of a
+folder. Rows are compared as multisets, with doubles compared to a relative tolerance.
+"""
+
+from __future__ import annotations
+
+import math
+import os
+from collections import Counter
+from datetime import datetime, timezone
+
+from pricelens.sources.tables import TABLES
+
+
+def duckdb_rows(folder: str, sql: str):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v, digits=9):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        if v == 0:
+            return 0.0
+        return float(f"{v:.{digits}g}")
+    if isinstance(v, datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(timezone.utc).replace(tzinfo=None)
+        return v.replace(microsecond=v.microsecond)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(sorted((_norm(k), _norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    return v
+
+
+def spark_rows(df):
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def same_rows(left, right, digits=9):
+    """Multiset equality of two row lists after normalising floats, maps and structs."""
+    a = Counter(tuple(_norm(v, digits) for v in r) for r in left)
+    b = Counter(tuple(_norm(v, digits) for v in r) for r in right)
+    return a == b, (a - b), (b - a)
