@@ -41,63 +41,71 @@ def is_json_value(text: Column) -> Column:
     return F.json_object_keys(text).isNotNull() | text.rlike(_SCALAR_RE) | text.rlike(r"^\[.*\]$")
 
 
-def json_documents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split JSON documents into elements and per-document facts.
+def line_depths(lines: DataFrame) -> DataFrame:
+    """``lines`` (``file_id, line_no, text``) with the nesting depth before and after each line."""
+    d = lines.withColumn("_dd", depth_delta(F.col("text")))
+    return running_sum(d, "file_id", "line_no", "_dd", "depth_before").withColumn(
+        "depth_after", F.col("depth_before") + F.col("_dd")).drop("_dd")
+
 
-    ``lines``: ``file_id, line_no, text`` of JSON files. Returns ``(elements, docs)``:
-    elements ``file_id, item_ref, item_text``; docs ``file_id, doc_ok, top_keys, version_raw,
-    first_item_text``.
+def document_facts(depths: DataFrame) -> DataFrame:
+    """Per JSON document: the lines that open and close the charge array, and its skeleton text.
+
+    Only lines outside the array (the document's metadata) are gathered per document.
     """
-    d = lines.withColumn("_dd", depth_delta(F.col("text")))
-    d = running_sum(d, "file_id", "line_no", "_dd", "depth_before").withColumn(
-        "depth_after", F.col("depth_before") + F.col("_dd"))
     outer = (F.col("depth_before") <= 1) | (F.col("depth_after") <= 1)
-    facts = d.groupBy("file_id").agg(
-        F.min(F.when(F.col("text").rlike(SCI_OPEN_RE) & (F.col("depth_before") <= 1), F.col("line_no"))).alias("open_line"),
+    facts = depths.groupBy("file_id").agg(
+        F.min(F.when(F.col("text").rlike(SCI_OPEN_RE) & (F.col("depth_before") <= 1), F.col("line_no"))).alias(
+            "open_line"),
         F.max_by("depth_after", "line_no").alias("final_depth"),
         F.min("depth_before").alias("min_depth"),
         F.array_sort(F.collect_list(F.when(outer, F.struct("line_no", "text")))).alias("outer_lines"))
-    close = F.array_min(F.transform(F.filter("outer_lines", lambda x: (x["line_no"] > F.col("open_line"))
-                                             & x.isNotNull()), lambda x: x["line_no"]))
-    facts = facts.withColumn("close_line", close)
+    facts = facts.withColumn("close_line", F.array_min(F.transform(
+        F.filter("outer_lines", lambda x: x["line_no"] > F.col("open_line")), lambda x: x["line_no"])))
+    facts = facts.withColumn("open_text", F.element_at(
+        F.filter("outer_lines", lambda x: x["line_no"] == F.col("open_line")), 1)["text"]).withColumn(
+        "close_text", F.element_at(F.filter("outer_lines", lambda x: x["line_no"] == F.col("close_line")), 1)["text"])
 
     def text_of(pred):
         return F.array_join(F.transform(F.filter("outer_lines", pred), lambda x: x["text"]), "\n")
 
-    open_text = F.element_at(F.filter("outer_lines", lambda x: x["line_no"] == F.col("open_line")), 1)["text"]
-    close_text = F.element_at(F.filter("outer_lines", lambda x: x["line_no"] == F.col("close_line")), 1)["text"]
     head = F.concat_ws("\n", text_of(lambda x: x["line_no"] < F.col("open_line")),
-                       F.regexp_extract(open_text, r'^(.*?"standard_charge_information"\s*:\s*\[)', 1))
-    closing = F.when(F.regexp_replace(close_text, r"(?U)^\s+", "").startswith("]"),
-                     F.regexp_extract(close_text, r"^[^\]]*(\].*)$", 1)).otherwise(
-        F.concat(F.lit("]"), F.substring_index(close_text, "]", -1)))
+                       F.regexp_extract("open_text", r'^(.*?"standard_charge_information"\s*:\s*\[)', 1))
+    bare_close = F.regexp_replace("close_text", r"(?U)^\s+", "").startswith("]")
+    closing = F.when(bare_close, F.regexp_extract("close_text", r"^[^\]]*(\].*)$", 1)).otherwise(
+        F.concat(F.lit("]"), F.substring_index("close_text", "]", -1)))
     tail = F.concat_ws("\n", closing, text_of(lambda x: x["line_no"] > F.col("close_line")))
-    skeleton = F.concat(head, tail)
-    facts = facts.withColumn("skeleton", F.when(F.col("open_line").isNotNull() & F.col("close_line").isNotNull(),
-                                                skeleton))
+    found = F.col("open_line").isNotNull() & F.col("close_line").isNotNull()
+    return facts.select("file_id", "open_line", "close_line", "final_depth", "min_depth",
+                        F.coalesce(bare_close, F.lit(True)).alias("close_bare"),
+                        F.when(found, F.concat(head, tail)).alias("skeleton"))
 
-    bounds = facts.select("file_id", "open_line", "close_line",
-                          F.regexp_replace(close_text, r"(?U)^\s+", "").startswith("]").alias("_close_bare"))
-    body = d.join(bounds, "file_id").where(
+
+def document_elements(depths: DataFrame, facts: DataFrame) -> DataFrame:
+    """Elements of each document's charge array: ``file_id, item_ref, item_text``."""
+    bounds = facts.select("file_id", "open_line", "close_line", "close_bare")
+    body = depths.join(bounds, "file_id").where(
         (F.col("line_no") > F.col("open_line"))
         & ((F.col("line_no") < F.col("close_line"))
-           | ((F.col("line_no") == F.col("close_line")) & ~F.col("_close_bare")))
+           | ((F.col("line_no") == F.col("close_line")) & ~F.col("close_bare")))
         & (F.col("depth_before") >= 2))
     body = body.withColumn("text", F.when(F.col("line_no") == F.col("close_line"),
                                           F.regexp_replace("text", r"\][^\]]*$", "")).otherwise(F.col("text")))
     starts = (F.col("depth_before") == 2) & (F.regexp_replace("text", r"(?U)\s", "") != "")
-    body = body.withColumn("_start", starts.cast("long"))
-    body = running_sum(body, "file_id", "line_no", "_start", "_before")
-    body = body.withColumn("item_ref", F.when(F.col("_start") == 1, F.col("_before")).otherwise(F.col("_before") - 1))
-    body = body.where(F.col("item_ref") >= 0)
+    body = running_sum(body.withColumn("_start", starts.cast("long")), "file_id", "line_no", "_start", "_before")
+    body = body.withColumn("item_ref", F.when(F.col("_start") == 1, F.col("_before")).otherwise(
+        F.col("_before") - 1)).where(F.col("item_ref") >= 0)
     single_line = (F.col("_start") == 1) & ((F.col("depth_after") <= 2) | (F.col("line_no") == F.col("close_line")))
     one = body.where(single_line).select("file_id", "item_ref", _clean_element(F.col("text")).alias("item_text"))
     many = body.where(~single_line).groupBy("file_id", "item_ref").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_p")).select(
         "file_id", "item_ref", _clean_element(F.array_join(F.transform("_p", lambda p: p["text"]), "\n")).alias(
             "item_text"))
-    elements = one.unionByName(many)
+    return one.unionByName(many)
+
 
+def document_status(facts: DataFrame, elements: DataFrame) -> DataFrame:
+    """Per document: whether it parses, its top-level keys, stated version and first element."""
     el_ok = elements.groupBy("file_id").agg(
         F.bool_and(is_json_value(F.col("item_text"))).alias("_els_ok"),
         F.min_by("item_text", "item_ref").alias("first_item_text"))
@@ -105,11 +113,18 @@ def json_documents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     keys = F.json_object_keys("skeleton")
     ok = (F.col("open_line").isNotNull() & F.col("close_line").isNotNull() & (F.col("final_depth") == 0)
           & (F.col("min_depth") >= 0) & keys.isNotNull() & F.coalesce(F.col("_els_ok"), F.lit(True)))
-    docs = docs.select("file_id", ok.alias("doc_ok"), F.when(ok, keys).alias("top_keys"),
+    return docs.select("file_id", ok.alias("doc_ok"), F.when(ok, keys).alias("top_keys"),
                        F.when(ok, F.get_json_object("skeleton", "$.version")).alias("version_raw"),
                        F.when(ok, F.col("first_item_text")).alias("first_item_text"))
-    valid = elements.join(docs.where("doc_ok").select("file_id"), "file_id", "left_semi")
-    return valid, docs
+
+
+def json_documents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Elements of the documents that parse, and the per-document status (see the steps above)."""
+    depths = line_depths(lines)
+    facts = document_facts(depths)
+    elements = document_elements(depths, facts)
+    docs = document_status(facts, elements)
+    return elements.join(docs.where("doc_ok").select("file_id"), "file_id", "left_semi"), docs
 
 
 def jsonl_items(lines: DataFrame) -> DataFrame:

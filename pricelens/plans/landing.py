@@ -1,8 +1,11 @@
 """Jobs over the landing zone: catalogue, encodings, layouts, fingerprints and rate extraction.
 
-``Landing`` reads a folder's tables once and builds each intermediate table lazily;
-tables read by several later steps (decoded records, layouts) are persisted for the
-run, so one job computes them once. Every job function takes (spark, folder).
+``Landing`` reads a folder's tables once and builds each intermediate table lazily.
+Tables read by several later steps (decoded records, layouts, JSON elements, the file
+profile) are written once as Parquet into a fresh folder of this run and read back:
+each later step then starts from a small scan instead of re-planning the whole
+lineage, and a lost executor costs only the step it was running. Every job function
+takes (spark, folder).
 """
 
 from __future__ import annotations
@@ -11,7 +14,6 @@ import os
 from datetime import datetime, timezone
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,18 +42,28 @@ class Landing:
         self.run_ts = run_ts or run_timestamp()
         self.files = read_table(spark, folder, "mrf_files")
         self.lines = read_table(spark, folder, "mrf_lines")
+        self._run_dir = None
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return df.persist(StorageLevel.MEMORY_AND_DISK)
+    @property
+    def run_dir(self) -> str:
+        if self._run_dir is None:
+            self._run_dir = new_output_dir(self.spark, "landing")
+        return self._run_dir
+
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table of this run and continue from the written copy."""
+        path = os.path.join(self.run_dir, name)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
 
     # ------------------------------------------------------------ files
     @cached_property
     def catalog(self) -> DataFrame:
-        return self._keep(landed.catalog_artifacts(self.files, self.lines))
+        return self._keep(landed.catalog_artifacts(self.files, self.lines), "catalog")
 
     @cached_property
     def selected(self) -> DataFrame:
-        return self._keep(landed.select_artifacts(self.files))
+        return self._keep(landed.select_artifacts(self.files), "selected")
 
     @cached_property
     def standard_files(self) -> DataFrame:
@@ -71,7 +83,7 @@ class Landing:
 
     @cached_property
     def encodings(self) -> DataFrame:
-        return self._keep(landed.census_encodings(self.files, self.lines))
+        return self._keep(landed.census_encodings(self.files, self.lines), "encodings")
 
     @cached_property
     def csv_records(self) -> DataFrame:
@@ -81,11 +93,11 @@ class Landing:
         newline = self.files.select("file_id", F.when(F.col("newline") == "CRLF", F.lit("\r\n"))
                                     .otherwise(F.lit("\n")).alias("_nl"))
         numbered = numbered.join(newline, "file_id")
-        return self._keep(assemble_records(numbered, F.col("_nl")))
+        return self._keep(assemble_records(numbered, F.col("_nl")), "csv_records")
 
     @cached_property
     def headers(self) -> DataFrame:
-        return self._keep(lay.find_headers(self.csv_records))
+        return self._keep(lay.find_headers(self.csv_records), "headers")
 
     @cached_property
     def csv_profile(self) -> DataFrame:
@@ -93,11 +105,11 @@ class Landing:
 
     @cached_property
     def preamble(self) -> DataFrame:
-        return self._keep(lay.read_csv_preamble(self.csv_records, self.csv_profile))
+        return self._keep(lay.read_csv_preamble(self.csv_records, self.csv_profile), "preamble")
 
     @cached_property
     def header_cells(self) -> DataFrame:
-        return self._keep(lay.header_cells(self.headers))
+        return self._keep(lay.header_cells(self.headers), "header_cells")
 
     # ------------------------------------------------------------ JSON
     def _json_lines(self, fmt: str) -> DataFrame:
@@ -107,8 +119,12 @@ class Landing:
 
     @cached_property
     def json_parts(self):
-        elements, docs = js.json_documents(self._json_lines("json"))
-        return self._keep(elements), self._keep(docs)
+        """(elements of documents that parse, per-document status) of every JSON file."""
+        depths = self._keep(js.line_depths(self._json_lines("json")), "json_depths")
+        facts = self._keep(js.document_facts(depths), "json_facts")
+        elements = self._keep(js.document_elements(depths, facts), "json_all_elements")
+        docs = self._keep(js.document_status(facts, elements), "json_docs")
+        return elements.join(docs.where("doc_ok").select("file_id"), "file_id", "left_semi"), docs
 
     @cached_property
     def jsonl_items(self) -> DataFrame:
@@ -135,7 +151,8 @@ class Landing:
         kind = F.when(F.col("format") == "csv", F.lit("csv")).otherwise(F.lit("json"))
         return self._keep(j.select(
             "file_id", "hospital_key", "format", "version_raw", "family", issues.alias("issues"),
-            F.when(F.col("family") != "unknown", F.concat(kind, F.lit("_"), F.col("family"))).alias("strategy_suffix")))
+            F.when(F.col("family") != "unknown", F.concat(kind, F.lit("_"), F.col("family"))).alias("strategy_suffix")),
+            "templates")
 
     # ------------------------------------------------------------ fingerprints
     @cached_property
@@ -208,18 +225,12 @@ class Landing:
             "template_issues"), "strategy_suffix"), "file_id", "left")
         prof = prof.join(self.preamble.select("file_id", "transparency_hospital_name", "transparency_address",
                                               "npi_type_2"), "file_id", "left")
-        return self._keep(prof)
+        return self._keep(prof, "file_profile")
 
     def canonical(self, layouts=("tall", "wide", "json")) -> DataFrame:
         resolved = rt.resolve_rates(self.payer_rates(layouts))
         return rt.canonical_rates(resolved, self.file_profile, self.roster, self.run_ts)
 
-    def unpersist(self):
-        for name in ("catalog", "selected", "encodings", "csv_records", "headers", "preamble", "header_cells",
-                     "templates", "file_profile"):
-            if name in self.__dict__:
-                self.__dict__[name].unpersist()
-
 
 # ---------------------------------------------------------------- registered jobs
 

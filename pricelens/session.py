@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "pricelens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = "8g") -> SparkSession:
     """Create or reuse a session with the settings every job assumes.
 
     UTC session time, adaptive execution with partition coalescing and skew-join
@@ -28,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "pricelens",
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
+    if driver_memory and master and master.startswith("local"):
+        builder = builder.config("spark.driver.memory", driver_memory)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
