@@ -62,9 +62,9 @@ def document_facts(depths: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.when(outer, F.struct("line_no", "text")))).alias("outer_lines"))
     facts = facts.withColumn("close_line", F.array_min(F.transform(
         F.filter("outer_lines", lambda x: x["line_no"] > F.col("open_line")), lambda x: x["line_no"])))
-    facts = facts.withColumn("open_text", F.element_at(
-        F.filter("outer_lines", lambda x: x["line_no"] == F.col("open_line")), 1)["text"]).withColumn(
-        "close_text", F.element_at(F.filter("outer_lines", lambda x: x["line_no"] == F.col("close_line")), 1)["text"])
+    facts = facts.withColumn("open_text", F.try_element_at(
+        F.filter("outer_lines", lambda x: x["line_no"] == F.col("open_line")), F.lit(1))["text"]).withColumn(
+        "close_text", F.try_element_at(F.filter("outer_lines", lambda x: x["line_no"] == F.col("close_line")), F.lit(1))["text"])
 
     def text_of(pred):
         return F.array_join(F.transform(F.filter("outer_lines", pred), lambda x: x["text"]), "\n")

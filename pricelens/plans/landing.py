@@ -37,11 +37,20 @@ def run_timestamp() -> datetime:
 class Landing:
     """Intermediate tables of one run over one landing zone."""
 
-    def __init__(self, spark: SparkSession, folder: str, scope: ProcedureScope = DEFAULT_SCOPE, run_ts=None):
+    def __init__(self, spark: SparkSession, folder: str, scope: ProcedureScope = DEFAULT_SCOPE, run_ts=None,
+                 hospitals: DataFrame | None = None, files: DataFrame | None = None):
+        """``hospitals`` (a ``hospital_key`` column) limits the run to those hospitals' files;
+        ``files`` replaces the folder's ``mrf_files`` (for example, the files landed so far)."""
         self.spark, self.folder, self.scope = spark, folder, scope
         self.run_ts = run_ts or run_timestamp()
-        self.files = read_table(spark, folder, "mrf_files")
+        self.files = files if files is not None else read_table(spark, folder, "mrf_files")
         self.lines = read_table(spark, folder, "mrf_lines")
+        if hospitals is not None:
+            keys = hospitals.select("hospital_key").distinct()
+            # The landing partition column of the lines is the hospital key, so a partitioned
+            # lines table is pruned at the scan.
+            self.files = self.files.join(keys, "hospital_key", "left_semi")
+            self.lines = self.lines.join(keys, "hospital_key", "left_semi")
         self._run_dir = None
 
     @property

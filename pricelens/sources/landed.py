@@ -14,10 +14,8 @@ from __future__ import annotations
 
 import hashlib
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricelens.functions.cleaning import ein_from_file_name
 
@@ -53,51 +51,49 @@ def newline_bytes(newline: Column) -> Column:
     return F.when(newline == "CRLF", F.unhex(F.lit("0D0A"))).otherwise(F.unhex(F.lit("0A")))
 
 
-_HASH_SCHEMA = T.StructType([
-    T.StructField("file_id", T.LongType()), T.StructField("content_sha256", T.StringType()),
-])
-
-
-def _hash_sorted_batches(batches):
-    """Stream (file_id, line_no, line, terminator) rows sorted by file and line into SHA-256s."""
-    current, digest, last_line = None, None, None
-    out_ids, out_sha = [], []
-    for batch in batches:
-        ids = batch.column("file_id").to_pylist()
-        nos = batch.column("line_no").to_pylist()
-        lines = batch.column("line").to_pylist()
-        terms = batch.column("term").to_pylist()
-        for fid, no, line, term in zip(ids, nos, lines, terms):
-            if fid != current:
-                if current is not None:
-                    out_ids.append(current)
-                    out_sha.append(digest.hexdigest())
-                current, digest, last_line = fid, hashlib.sha256(), None
-            if no == last_line:
-                continue
-            last_line = no
-            digest.update(line or b"")
-            digest.update(term or b"")
-        if len(out_ids) >= 1024:
-            yield pa.RecordBatch.from_pydict({"file_id": out_ids, "content_sha256": out_sha},
-                                             schema=pa.schema([("file_id", pa.int64()), ("content_sha256", pa.string())]))
-            out_ids, out_sha = [], []
-    if current is not None:
-        out_ids.append(current)
-        out_sha.append(digest.hexdigest())
-    if out_ids:
-        yield pa.RecordBatch.from_pydict({"file_id": out_ids, "content_sha256": out_sha},
-                                         schema=pa.schema([("file_id", pa.int64()), ("content_sha256", pa.string())]))
-
-
 def content_hashes(mrf_files: DataFrame, mrf_lines: DataFrame) -> DataFrame:
     """``file_id, content_sha256`` for every file; a file without lines hashes empty content."""
     spark = mrf_files.sparkSession
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out_schema = "file_id long, content_sha256 string"
+
+    # Defined here so that executors receive the function itself and need no copy of
+    # this package on their path.
+    def hash_sorted_batches(batches):
+        """Stream (file_id, line_no, line, term) rows sorted by file and line into SHA-256s."""
+        import hashlib as _hashlib
+
+        import pyarrow as _pa
+
+        arrow_schema = _pa.schema([("file_id", _pa.int64()), ("content_sha256", _pa.string())])
+        current, digest, last_line = None, None, None
+        out_ids, out_sha = [], []
+        for batch in batches:
+            cols = [batch.column(n).to_pylist() for n in ("file_id", "line_no", "line", "term")]
+            for fid, no, line, term in zip(*cols):
+                if fid != current:
+                    if current is not None:
+                        out_ids.append(current)
+                        out_sha.append(digest.hexdigest())
+                    current, digest, last_line = fid, _hashlib.sha256(), None
+                if no == last_line:
+                    continue
+                last_line = no
+                digest.update(line or b"")
+                digest.update(term or b"")
+            if len(out_ids) >= 1024:
+                yield _pa.RecordBatch.from_pydict({"file_id": out_ids, "content_sha256": out_sha}, schema=arrow_schema)
+                out_ids, out_sha = [], []
+        if current is not None:
+            out_ids.append(current)
+            out_sha.append(digest.hexdigest())
+        if out_ids:
+            yield _pa.RecordBatch.from_pydict({"file_id": out_ids, "content_sha256": out_sha}, schema=arrow_schema)
+
     terms = mrf_files.select("file_id", newline_bytes(F.col("newline")).alias("term"))
     lines = mrf_lines.select("file_id", "line_no", "line").join(terms, "file_id")
     hashed = (lines.repartition(nparts, "file_id").sortWithinPartitions("file_id", "line_no")
-              .mapInArrow(_hash_sorted_batches, _HASH_SCHEMA))
+              .mapInArrow(hash_sorted_batches, out_schema))
     return mrf_files.select("file_id").join(hashed, "file_id", "left").select(
         "file_id", F.coalesce("content_sha256", F.lit(EMPTY_SHA256)).alias("content_sha256"))
 
@@ -166,3 +162,44 @@ def decode_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
             .otherwise(latin))
     text = F.when((F.col("line_no") == 0) & text.startswith("﻿"), F.substring(text, 2, 1 << 30)).otherwise(text)
     return j.withColumn("text", text).drop("line")
+
+
+# Reference statements over the landing tables.
+STANDARD_FILES_SQL = """
+SELECT * FROM mrf_files
+WHERE contains(file_name, '_standardcharges') AND regexp_matches(lower(file_name), '\\.(csv|json|jsonl)$')
+  AND NOT starts_with(file_name, '_') AND byte_size > 0
+"""
+
+SELECT_ARTIFACTS_SQL = f"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY hospital_key
+    ORDER BY CASE WHEN contains(file_name, '_latin1_to_utf8') OR contains(file_name, '_latin-1_to_utf8') THEN 1 ELSE 0 END,
+             modified_at DESC, file_path) AS rk,
+    CAST(count(*) OVER (PARTITION BY hospital_key) AS INTEGER) AS candidate_count
+  FROM ({STANDARD_FILES_SQL}) s
+)
+SELECT hospital_key, file_id, file_name, candidate_count FROM ranked WHERE rk = 1
+"""
+
+CATALOG_ARTIFACTS_SQL = """
+WITH h AS (
+  SELECT f.file_id,
+         sha256(unhex(coalesce(string_agg(hex(l.line) || CASE WHEN f.newline = 'CRLF' THEN '0D0A' ELSE '0A' END, ''
+                                          ORDER BY l.line_no), ''))) AS content_sha256,
+         count(l.line_no) AS line_count
+  FROM mrf_files f LEFT JOIN (SELECT DISTINCT file_id, line_no, line FROM mrf_lines) l USING (file_id)
+  GROUP BY f.file_id
+)
+SELECT f.file_id, f.hospital_key, f.file_name,
+       contains(f.file_name, '_standardcharges') AND regexp_matches(lower(f.file_name), '\\.(csv|json|jsonl)$')
+         AND NOT starts_with(f.file_name, '_') AND f.byte_size > 0 AS is_standard_charges,
+       CASE WHEN lower(regexp_extract(f.file_name, '\\.([A-Za-z0-9]+)$', 1)) IN ('csv', 'json', 'jsonl')
+            THEN lower(regexp_extract(f.file_name, '\\.([A-Za-z0-9]+)$', 1)) END AS format,
+       h.content_sha256,
+       CASE WHEN regexp_matches(f.file_name, '^[0-9]{9}') THEN substr(f.file_name, 1, 9) END AS ein,
+       substr(h.content_sha256, 1, 16) || '_' || f.file_name AS artifact_address,
+       h.line_count
+FROM mrf_files f JOIN h USING (file_id)
+"""
