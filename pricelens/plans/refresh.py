@@ -121,43 +121,50 @@ def refresh_hospitals(spark: SparkSession, folder: str, state_dir: str, force: b
                       run_ts=None, version: int | None = None) -> DataFrame:
     """One refresh of the state folder; returns the refreshed rate table.
 
-    Hospitals are re-extracted when the plan says so, where an output exists only if the
-    hospital has a partition in the current rate table. Their new benchmarked rows
-    replace their old ones; other hospitals' rows are carried over unchanged. The rate
-    table is written first, then the ledger, both as snapshot ``version`` (default: next).
+    Hospitals are re-extracted when the plan says so; an output exists for a hospital
+    when an earlier run of this state folder recorded one (possibly empty: a file with
+    no rates in scope). Their new benchmarked rows replace their old ones; other
+    hospitals' rows are carried over unchanged. A hospital whose selected file cannot be
+    read counts as failed: it keeps its old rows and ledger row and is tried again next
+    run. The rate table and the output list are written first, then the ledger, all as
+    snapshot ``version`` (default: the next one).
     """
     run_ts = run_ts or run_timestamp()
     rates_root, ledger_root = os.path.join(state_dir, "rates"), os.path.join(state_dir, "ledger")
+    outputs_root = os.path.join(state_dir, "outputs")
     v = version or snapshots.next_version(spark, rates_root)
     old_rates = snapshots.read_latest(spark, rates_root, before=v)
+    old_outputs = snapshots.read_latest(spark, outputs_root, before=v)
     ledger = snapshots.read_latest(spark, ledger_root, before=v)
     if ledger is None:
         ledger = read_table(spark, folder, "extract_ledger")
+    if old_outputs is None:
+        old_outputs = spark.createDataFrame([], "hospital_key string, silver_relpath string")
     land = Landing(spark, folder, run_ts=run_ts, files=files, hospitals=hospitals)
-    if old_rates is not None:
-        outputs = old_rates.select(F.concat(F.lit("hospital_key="), F.col("hospital_key")).alias(
-            "silver_relpath")).distinct()
-    else:
-        outputs = spark.createDataFrame([], "silver_relpath string")
-    plan = rf.plan_incremental_extract(selected_hashes(land), ledger, force, outputs=outputs)
+    plan = rf.plan_incremental_extract(selected_hashes(land), ledger, force, outputs=old_outputs)
     plan = land._keep(plan, "plan")
     todo = plan.where(F.col("action") == "extract").select("hospital_key")
 
     extract = Landing(spark, folder, run_ts=run_ts, files=land.files, hospitals=todo)
+    failed = land._keep(_file_errors(extract).join(extract.selected.select("file_id", "hospital_key"), "file_id")
+                        .select("hospital_key").distinct(), "failed")
+    done = todo.join(failed, "hospital_key", "left_anti")
     raw_bench = read_table(spark, folder, "medicare_benchmarks")
     snapshot = bm.benchmark_snapshot(raw_bench).first()["snapshot"]
     fresh = bm.rebenchmark_rates(extract.canonical(), bm.load_benchmarks(raw_bench), snapshot).select(
-        *CANONICAL_COLUMNS)
+        *CANONICAL_COLUMNS).join(done, "hospital_key", "left_semi")
     if old_rates is not None:
-        kept = old_rates.join(todo, "hospital_key", "left_anti").select(*CANONICAL_COLUMNS)
+        kept = old_rates.join(done, "hospital_key", "left_anti").select(*CANONICAL_COLUMNS)
         fresh = kept.unionByName(fresh)
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = fresh.repartition(nparts, "hospital_key", "source_file_name")
     written = snapshots.write_version(table, rates_root, v, partition_by=["hospital_key"])
 
-    present = written.select("hospital_key").distinct().withColumn(
-        "silver_relpath", F.concat(F.lit("hospital_key="), F.col("hospital_key")))
-    new_ledger = rf.update_ledger(plan, ledger, run_ts, present)
+    recorded = done.withColumn("silver_relpath", F.concat(F.lit("hospital_key="), F.col("hospital_key")))
+    outputs = old_outputs.select("hospital_key", "silver_relpath").join(done, "hospital_key", "left_anti") \
+        .unionByName(recorded)
+    snapshots.write_version(outputs, outputs_root, v)
+    new_ledger = rf.update_ledger(plan, ledger, run_ts, recorded, failed)
     snapshots.write_version(new_ledger, ledger_root, v)
     return written.select(*CANONICAL_COLUMNS)
 
