@@ -38,10 +38,13 @@ class Landing:
     """Intermediate tables of one run over one landing zone."""
 
     def __init__(self, spark: SparkSession, folder: str, scope: ProcedureScope = DEFAULT_SCOPE, run_ts=None,
-                 hospitals: DataFrame | None = None, files: DataFrame | None = None):
+                 hospitals: DataFrame | None = None, files: DataFrame | None = None, only_selected: bool = False):
         """``hospitals`` (a ``hospital_key`` column) limits the run to those hospitals' files;
-        ``files`` replaces the folder's ``mrf_files`` (for example, the files landed so far)."""
+        ``files`` replaces the folder's ``mrf_files`` (for example, the files landed so far);
+        ``only_selected`` reads only each hospital's selected file (what extraction needs)
+        instead of every landed file (what the catalogue and layout profiles report on)."""
         self.spark, self.folder, self.scope = spark, folder, scope
+        self.only_selected = only_selected
         self.run_ts = run_ts or run_timestamp()
         self.files = files if files is not None else read_table(spark, folder, "mrf_files")
         self.lines = read_table(spark, folder, "mrf_lines")
@@ -74,35 +77,57 @@ class Landing:
     def selected(self) -> DataFrame:
         return self._keep(landed.select_artifacts(self.files), "selected")
 
+    def _scoped(self, files: DataFrame) -> DataFrame:
+        """``files`` limited to the selected ones when the run reads only those."""
+        if not self.only_selected:
+            return files
+        return files.join(self.selected.select("file_id"), "file_id", "left_semi")
+
     @cached_property
     def standard_files(self) -> DataFrame:
         f = F.col("file_name")
-        return self.files.where(landed.is_standard_charges(f, F.col("byte_size"))).withColumn(
+        return self._scoped(self.files).where(landed.is_standard_charges(f, F.col("byte_size"))).withColumn(
             "format", landed.file_format(f))
 
-    def lines_of(self, file_ids: DataFrame) -> DataFrame:
-        return self.lines.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """Lines of the given files; joining on the hospital key too lets a lines table
+        partitioned by hospital skip the other hospitals' folders."""
+        return self.lines.join(files.select("file_id", "hospital_key").distinct(), ["file_id", "hospital_key"],
+                               "left_semi")
 
     # ------------------------------------------------------------ CSV
     @cached_property
     def csv_files(self) -> DataFrame:
         """CSV files that have lines."""
-        has_lines = self.lines.select("file_id").distinct()
-        return self.files.where(F.lower("file_name").endswith(".csv")).join(has_lines, "file_id", "left_semi")
+        files = self._scoped(self.files).where(F.lower("file_name").endswith(".csv"))
+        has_lines = self.lines.join(files.select("file_id", "hospital_key"), ["file_id", "hospital_key"],
+                                    "left_semi").select("file_id").distinct()
+        return files.join(has_lines, "file_id", "left_semi")
 
     @cached_property
     def encodings(self) -> DataFrame:
-        return self._keep(landed.census_encodings(self.files, self.lines), "encodings")
+        return self._keep(landed.census_encodings(self._scoped(self.files), self.lines), "encodings")
 
     @cached_property
     def csv_records(self) -> DataFrame:
-        """Records of every CSV file with lines."""
+        """The records of every CSV file with lines that later steps read.
+
+        Every line is decoded and numbered, but only three kinds of record are kept (and
+        written): the two preamble records, header candidates (text holding both
+        ``description`` and ``code``) and records that mention a scope code. Header
+        search, preamble and item matching each filter on one of these tests, so their
+        results are unchanged, while the written table holds a small share of the input.
+        """
         text = landed.decode_lines(self.lines_of(self.csv_files), self.encodings)
         numbered = number_records(text.select("file_id", "line_no", "text"))
         newline = self.files.select("file_id", F.when(F.col("newline") == "CRLF", F.lit("\r\n"))
                                     .otherwise(F.lit("\n")).alias("_nl"))
         numbered = numbered.join(newline, "file_id")
-        return self._keep(assemble_records(numbered, F.col("_nl")), "csv_records")
+        records = assemble_records(numbered, F.col("_nl"))
+        t = F.lower(F.col("text"))
+        needed = ((F.col("record_no") <= 1) | (t.contains("description") & t.contains("code"))
+                  | self.scope.code_prefilter(F.col("text")))
+        return self._keep(records.where(needed), "csv_records")
 
     @cached_property
     def headers(self) -> DataFrame:
@@ -122,7 +147,8 @@ class Landing:
 
     # ------------------------------------------------------------ JSON
     def _json_lines(self, fmt: str) -> DataFrame:
-        ids = self.files.where(landed.file_format(F.col("file_name")) == fmt).select("file_id")
+        ids = self._scoped(self.files).where(landed.file_format(F.col("file_name")) == fmt).select(
+            "file_id", "hospital_key")
         text = landed.decode_lines(self.lines_of(ids), ids.withColumn("encoding", F.lit("utf-8")))
         return text.select("file_id", "line_no", "text")
 
@@ -307,7 +333,7 @@ def detect_layout_drift(spark, folder, out_dir=None):
 
 def match_procedures(spark, folder):
     """Charge items of the selected files that fall in the procedure scope."""
-    land = Landing(spark, folder)
+    land = Landing(spark, folder, only_selected=True)
     c = land.selected_csv_items.select("file_id", "item_ref", "procedure_code", "procedure_code_type",
                                        "match_method", F.col("procedure_description").alias("description"))
     j = land.selected_json_items.select("file_id", "item_ref", "procedure_code", "procedure_code_type",
@@ -317,28 +343,28 @@ def match_procedures(spark, folder):
 
 
 def extract_tall_csv_rates(spark, folder):
-    return Landing(spark, folder).canonical(("tall",))
+    return Landing(spark, folder, only_selected=True).canonical(("tall",))
 
 
 def extract_wide_csv_rates(spark, folder):
-    return Landing(spark, folder).canonical(("wide",))
+    return Landing(spark, folder, only_selected=True).canonical(("wide",))
 
 
 def extract_json_rates(spark, folder):
-    return Landing(spark, folder).canonical(("json",))
+    return Landing(spark, folder, only_selected=True).canonical(("json",))
 
 
 def extract_rates(spark, folder):
-    return Landing(spark, folder).canonical()
+    return Landing(spark, folder, only_selected=True).canonical()
 
 
 def resolve_rates(spark, folder):
-    resolved = rt.resolve_rates(Landing(spark, folder).payer_rates())
+    resolved = rt.resolve_rates(Landing(spark, folder, only_selected=True).payer_rates())
     return resolved.select("file_id", "item_ref", "source_json_path", "payer_name", "plan_name", "negotiated_amount",
                            "rate_raw", "rate_kind", "negotiated_value_source")
 
 
 def rate_dq_flags(spark, folder):
-    c = Landing(spark, folder).canonical()
+    c = Landing(spark, folder, only_selected=True).canonical()
     return c.select("hospital_key", "source_file_name", "source_row_index", "source_json_path", "payer_name",
                     "plan_name", "negotiated_value_source", "dq_flags")

@@ -110,7 +110,7 @@ def _file_errors(land: Landing) -> DataFrame:
 
 def run_outcomes(spark: SparkSession, folder: str, force: bool = False) -> DataFrame:
     """One outcome per valid roster hospital for an extraction run against the folder's ledger."""
-    land = Landing(spark, folder)
+    land = Landing(spark, folder, only_selected=True)
     plan = rf.plan_incremental_extract(selected_hashes(land), read_table(spark, folder, "extract_ledger"), force)
     counts = land.canonical().groupBy("hospital_key").agg(F.count(F.lit(1)).alias("rows"))
     return rf.run_outcomes(land.roster, land.selected, plan, _file_errors(land), counts)
@@ -145,7 +145,7 @@ def refresh_hospitals(spark: SparkSession, folder: str, state_dir: str, force: b
     plan = land._keep(plan, "plan")
     todo = plan.where(F.col("action") == "extract").select("hospital_key")
 
-    extract = Landing(spark, folder, run_ts=run_ts, files=land.files, hospitals=todo)
+    extract = Landing(spark, folder, run_ts=run_ts, files=land.files, hospitals=todo, only_selected=True)
     failed = land._keep(_file_errors(extract).join(extract.selected.select("file_id", "hospital_key"), "file_id")
                         .select("hospital_key").distinct(), "failed")
     done = todo.join(failed, "hospital_key", "left_anti")

@@ -139,7 +139,7 @@ def census_encodings(mrf_files: DataFrame, mrf_lines: DataFrame) -> DataFrame:
     line = F.col("line")
     latin = F.decode(line, "ISO-8859-1")
     undefined = "[" + "".join(chr(b) for b in CP1252_UNDEFINED) + "]"
-    per_file = mrf_lines.join(csv_files.select("file_id"), "file_id", "left_semi").groupBy("file_id").agg(
+    per_file = mrf_lines.join(csv_files, ["file_id", "hospital_key"], "left_semi").groupBy("file_id").agg(
         F.bool_and(F.is_valid_utf8(line.cast("string"))).alias("utf8"),
         F.bool_or(latin.rlike(undefined)).alias("undefined"),
         F.bool_or((F.col("line_no") == 0) & (F.hex(F.substring(line, 1, 3)) == "EFBBBF")).alias("bom"))
