@@ -27,6 +27,9 @@ from pricelens.schemas import CANONICAL_COLUMNS, conform
 
 UNPARSEABLE = "unparseable_numeric"
 
+# Rosters up to this many hospitals are broadcast to the rate rows; larger ones are joined by shuffle.
+MAX_BROADCAST_ROSTER = 1_000_000
+
 STRATEGY_TALL = "csv_tall_variant"
 STRATEGY_WIDE = "csv_wide_standardcharges"
 STRATEGY_JSON = "json_nested_standard_charge_information"
@@ -264,12 +267,14 @@ def canonical_rates(resolved: DataFrame, file_profile: DataFrame, roster: DataFr
 
     ``file_profile``: ``file_id, hospital_key, file_name, ein, source_file_url, version_raw,
     family, strategy_suffix, template_issues, transparency_hospital_name,
-    transparency_address, npi_type_2``. ``roster`` is small (one row per hospital) and broadcast.
+    transparency_address, npi_type_2``. ``roster`` (one row per hospital) is broadcast when its row count allows.
     """
     j = resolved.join(file_profile, "file_id")
-    j = j.join(F.broadcast(roster.select("hospital_key", F.col("hospital_name").alias("_rh_name"),
-                                         F.col("state").alias("_rh_state"), F.col("ccn").alias("_rh_ccn"),
-                                         F.col("mrf_url").alias("_rh_url"))), "hospital_key", "left")
+    side = roster.select("hospital_key", F.col("hospital_name").alias("_rh_name"), F.col("state").alias("_rh_state"),
+                         F.col("ccn").alias("_rh_ccn"), F.col("mrf_url").alias("_rh_url"))
+    if side.count() <= MAX_BROADCAST_ROSTER:
+        side = F.broadcast(side)
+    j = j.join(side, "hospital_key", "left")
     strategy = F.when(F.col("strategy_suffix").isNotNull(),
                       F.concat(F.col("strategy_base"), F.lit("|"), F.col("strategy_suffix"))).otherwise(
         F.col("strategy_base"))
