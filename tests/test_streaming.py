@@ -42,3 +42,16 @@ def test_artifact_catalog_stream_equals_batch(spark, sf001, scratch):
     assert ok, (extra, missing)
     again = streams.stream_artifact_catalog(spark, sf001, table_dir=state, source=source, max_files_per_trigger=1)
     assert again.count() == want.count()
+
+
+def test_rate_refresh_stream_equals_batch_refresh(spark, sf0001, scratch):
+    from pricelens.schemas import CANONICAL_COLUMNS
+
+    files = spark.read.parquet(os.path.join(sf0001, "mrf_files.parquet"))
+    source = _split(files, os.path.join(scratch, "files"), 3, seed=7)
+    got = streams.stream_rate_refresh(spark, sf0001, state_dir=os.path.join(scratch, "stream"), source=source,
+                                      max_files_per_trigger=1)
+    want = refresh.incremental_refresh(spark, sf0001, state_dir=os.path.join(scratch, "batch"))
+    stable = [c for c in CANONICAL_COLUMNS if c != "extracted_at"]
+    ok, extra, missing = same_rows(spark_rows(got.select(*stable))[1], spark_rows(want.select(*stable))[1])
+    assert ok, (list(extra)[:2], list(missing)[:2])
