@@ -40,8 +40,10 @@ def build_session(master: str | None = None, app_name: str = "pricelens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder under the
-    system temporary directory is created and registered, so later calls agree.
+    When the session names none, a local session (a single machine or a test) gets a
+    fresh folder under the system temporary directory, registered so later calls agree;
+    any other session must name a shared folder, since executors on other machines
+    could not see a local one.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +51,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage for this cluster session")
         conf = tempfile.mkdtemp(prefix="pricelens-ckpt-")
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
