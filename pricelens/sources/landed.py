@@ -203,3 +203,21 @@ SELECT f.file_id, f.hospital_key, f.file_name,
        h.line_count
 FROM mrf_files f JOIN h USING (file_id)
 """
+
+# Encoding census: decoding invalid UTF-8 bytes fails; undefined cp1252 bytes are matched
+# on byte boundaries of the hex text.
+CENSUS_ENCODINGS_SQL = """
+WITH csv AS (SELECT file_id, hospital_key FROM mrf_files WHERE ends_with(lower(file_name), '.csv')),
+per_file AS (
+  SELECT l.file_id,
+         bool_and(try(decode(l.line)) IS NOT NULL) AS utf8,
+         bool_or(regexp_matches(hex(l.line), '^(..)*?(81|8D|8F|90|9D)')) AS undefined,
+         bool_or(l.line_no = 0 AND starts_with(hex(l.line), 'EFBBBF')) AS bom
+  FROM mrf_lines l JOIN csv USING (file_id)
+  GROUP BY l.file_id
+)
+SELECT c.file_id, c.hospital_key,
+       CASE WHEN p.utf8 IS NULL OR p.utf8 THEN 'utf-8' WHEN p.undefined THEN 'latin-1' ELSE 'cp1252' END AS encoding,
+       coalesce(p.utf8, true) AND coalesce(p.bom, false) AS has_bom
+FROM csv c LEFT JOIN per_file p USING (file_id)
+"""

@@ -49,6 +49,7 @@ CASES = [
     (discovery.plan_fetches, disc_ops.PLAN_FETCHES_SQL),
     (landing.catalog_artifacts, landed.CATALOG_ARTIFACTS_SQL),
     (landing.select_artifacts, landed.SELECT_ARTIFACTS_SQL),
+    (landing.census_encodings, landed.CENSUS_ENCODINGS_SQL),
     (refresh.artifact_history, artifacts.ARTIFACT_HISTORY_SQL),
     (refresh.plan_incremental_extract, refresh_ops.PLAN_INCREMENTAL_EXTRACT_SQL),
     (refresh.source_coverage, refresh.SOURCE_COVERAGE_SQL),
