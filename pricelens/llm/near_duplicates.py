@@ -7,12 +7,12 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
 from pricelens.llm.partenum import (
-    overlap, parity_sketch, signatures, spare_signatures,
+    PARITY_BITS, overlap, parity_sketch, signatures, spare_signatures,
 )
 from pricelens.llm.storage import stored
 from pricelens.llm.words import chunks, mixed, shingle_sets, split_words
@@ -50,7 +50,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Itera
             spare.append(spare_signatures(len(items), similarity) - signatures(items, similarity)[1] if len(items) else 0)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.array(sketches, pa.binary()), pa.array(spare, pa.int64())],
+             pa.array(sketches, pa.list_(pa.int64())), pa.array(spare, pa.int64())],
             names=["doc_id", "set_id", "n_shingles", "sketch", "spare"])
 
 
@@ -75,21 +75,27 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(items, pa.binary())], names=["set_id", "items"])
 
 
-def _close_by_sketch(a: str, b: str) -> F.Column:
-    """Whether sizes and sketches leave room for the similarity; true for every pair that has it."""
+def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        names = batch.column("set_id")
+        for first, run in chunks(batch.column("text")):
+            sets = shingle_sets(split_words(run), WIDTH)
+            rows = np.repeat(np.arange(first, first + len(sets)), [len(items) for items in sets])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), names.take(pa.array(rows))],
+                                             names=["item", "set_id"])
+
 
-    @F.pandas_udf("boolean")
-    def near(na, nb, sa, sb):
-        apart = np.bitwise_count(
-            np.frombuffer(b"".join(sa), np.uint8) ^ np.frombuffer(b"".join(sb), np.uint8)
-        ).reshape(len(na), -1).sum(axis=1, dtype=np.int64)
-        # 100 * both >= s * union, with both = (na + nb - d) / 2 and union = (na + nb + d) / 2
-        return (100 - SIMILARITY) * (na + nb) >= (100 + SIMILARITY) * np.maximum(apart, (na - nb).abs())
+def close_by_sketch(longs: int = PARITY_BITS // 64) -> Column:
+    """Whether sizes and sketches of x and y leave room for the similarity; true for every pair that has it.
 
-    return near(f"{a}.n_shingles", f"{b}.n_shingles", f"{a}.sketch", f"{b}.sketch")
+    Sets of sizes m and n that differ in d elements have (m + n - d) / 2 in common.
+    """
+    apart = sum((F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(longs)), F.lit(0))
+    size = F.col("x.n_shingles") + F.col("y.n_shingles")
+    return size * (100 - SIMILARITY) >= apart * (100 + SIMILARITY)
 
 
-def _similar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def similar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         a, b = batch.column("items_a"), batch.column("items_b")
         keep = []
@@ -100,7 +106,7 @@ def _similar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _in_filter(members: DataFrame, docs: DataFrame, key: str) -> DataFrame:
+def probable_members(members: DataFrame, docs: DataFrame, key: str) -> DataFrame:
     """Keep the rows of `docs` whose key may be in `members`, without shuffling them.
 
     The members set bits in a bitmap of FILTER_BITS bits (4 MB), which is broadcast. It never loses
@@ -120,14 +126,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     sized = sets.select("set_id", "n_shingles", "sketch")
     close = stored(pairs.join(sized.alias("x"), F.col("a") == F.col("x.set_id"))
                    .join(sized.alias("y"), F.col("b") == F.col("y.set_id"))
-                   .where(_close_by_sketch("x", "y")).select("a", "b"))
+                   .where(close_by_sketch()).select("a", "b"))
     members = close.select(F.col("a").alias("set_id")).union(close.select("b")).distinct()
     holders = stored(sets.join(members, "set_id").select("doc_id", "set_id"))
-    texts = _in_filter(holders, docs, "doc_id").join(holders, "doc_id").select("set_id", "text")
+    texts = probable_members(holders, docs, "doc_id").join(holders, "doc_id").select("set_id", "text")
     items = stored(texts.mapInArrow(_set_rows, "set_id long, items binary"))
     both = (close.join(items.select(F.col("set_id").alias("a"), F.col("items").alias("items_a")), "a")
             .join(items.select(F.col("set_id").alias("b"), F.col("items").alias("items_b")), "b"))
-    return stored(both.mapInArrow(_similar_rows, "a long, b long"))
+    return stored(both.mapInArrow(similar_rows, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -149,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     similarity = Fraction(SIMILARITY, 100)
     docs = docs.select("doc_id", "text")
     every = stored(docs.mapInArrow(lambda it: _summaries(it, similarity),
-                                   "doc_id long, set_id long, n_shingles long, sketch binary, spare long"))
+                                   "doc_id long, set_id long, n_shingles long, sketch array<long>, spare long"))
     sets = stored(every.where("set_id is not null").groupBy("set_id")
                   .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
                        F.first("sketch").alias("sketch"), F.first("spare").alias("spare")))
@@ -161,29 +167,27 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .where("coalesce(before <> set_id, false) or coalesce(after <> set_id, false)")
         .select("signature", "set_id").distinct())
 
-    links = None
-    labelled = shared.withColumn("part", F.col("set_id"))
-    for turn in range(2):
-        order = Window.partitionBy("signature").orderBy(F.xxhash64("set_id", F.lit(turn)), "set_id")
-        chained = labelled.select("set_id", "part", F.lag("set_id").over(order).alias("other"),
-                                  F.lag("part").over(order).alias("other_part"))
-        pairs = chained.where("other is not null and part <> other_part").select(
-            F.least("set_id", "other").alias("a"), F.greatest("set_id", "other").alias("b")).distinct()
-        found = _verified(pairs, sets, docs)
-        links = found if links is None else links.union(found)
-        parts = stored(connected_components(links))
-        labelled = _labelled(shared, parts)
-
-    # What is left: signatures whose holders are still in several groups.
-    spread = labelled.groupBy("signature").agg(F.count("*").alias("holders"), F.min("part").alias("lo"), F.max("part").alias("hi"))
-    open_rows = stored(labelled.join(stored(spread.where("lo <> hi").select("signature", "holders")), "signature"))
-    burdened = stored(
-        stored(shared.join(stored(spread.where(F.col("holders") > COMMON).select("signature")), "signature")
-               .groupBy("set_id").agg(F.count("*").alias("common")))
-        .join(sets, "set_id").where("common > spare").select("set_id"))
-    rare = open_rows.where(F.col("holders") <= COMMON)
-    common = open_rows.where(F.col("holders") > COMMON).join(burdened, "set_id")
-    pairs = _across(rare, sets).union(_across(common, sets)).distinct()
+    # Each set with its neighbour in every signature it shares.
+    order = Window.partitionBy("signature").orderBy(F.xxhash64("set_id"), "set_id")
+    chained = shared.select(F.col("set_id").alias("a"), F.lag("set_id").over(order).alias("b"))
+    links = _verified(_pairs(chained), sets, docs)
+    open_rows = _open_rows(shared, links)
+
+    # Sets with many common signatures: each with the most central set that has the same one.
+    common = open_rows.where(F.col("holders") > COMMON)
+    burdened = (stored(shared.groupBy("signature").agg(F.count("*").alias("holders")).where(F.col("holders") > COMMON))
+                .join(shared, "signature").groupBy("set_id").agg(F.count("*").alias("common")))
+    burdened = stored(stored(burdened).join(sets, "set_id").where("common > spare").select("set_id"))
+    common = stored(common.join(burdened, "set_id").select("signature", "set_id"))
+    held = _shared_items(common, sets, docs)
+    central = Window.partitionBy("signature").orderBy(F.col("shared") / F.col("n_shingles") * -1, "set_id")
+    starred = common.join(held, "set_id").select(F.col("set_id").alias("a"), F.first("set_id").over(central).alias("b"))
+    links = links.union(_verified(_pairs(starred), sets, docs))
+
+    # All pairs that are still in different groups.
+    rare = _open_rows(open_rows.where(F.col("holders") <= COMMON).select("signature", "set_id"), links)
+    common = _open_rows(common, links)
+    pairs = _across(rare, sets.withColumn("shared", F.col("n_shingles"))).union(_across(common, held)).distinct()
     parts = stored(connected_components(links.union(_verified(pairs, sets, docs))))
 
     smallest = stored(sets.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -194,25 +198,49 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _labelled(shared: DataFrame, parts: DataFrame) -> DataFrame:
-    named = parts.select(F.col("node").alias("set_id"), F.col("component").alias("part"))
-    return stored(shared.join(named, "set_id", "left").withColumn("part", F.coalesce("part", "set_id")))
+def _pairs(rows: DataFrame) -> DataFrame:
+    return rows.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _open_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows (signature, set_id) of signatures that are held in several groups of linked sets.
+
+    Adds the set's group, part, and the signature's number of holders.
+    """
+    parts = stored(connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("part")))
+    labelled = stored(rows.join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id")))
+    spread = labelled.groupBy("signature").agg(F.count("*").alias("holders"), F.min("part").alias("lo"), F.max("part").alias("hi"))
+    return stored(labelled.join(stored(spread.where("lo <> hi").select("signature", "holders")), "signature"))
+
+
+def _shared_items(rows: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """For the sets in `rows`, how many of their shingles at least one other of these sets has."""
+    holders = stored(rows.select("set_id").distinct().join(sets, "set_id").select("set_id", "doc_id", "n_shingles", "sketch"))
+    texts = probable_members(holders, docs, "doc_id").join(holders, "doc_id").select("set_id", "text")
+    alone = (texts.mapInArrow(_item_rows, "item long, set_id long").groupBy("item")
+             .agg(F.count("*").alias("n"), F.first("set_id").alias("set_id")).where("n = 1")
+             .groupBy("set_id").agg(F.count("*").alias("alone")))
+    return stored(holders.join(alone, "set_id", "left")
+                  .select("set_id", "n_shingles", "sketch", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared")))
 
 
 def _across(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of sets that share a signature, are in different groups and have sizes near enough.
+    """Pairs of sets that share a signature, are in different groups and may be similar enough.
 
     Sizes fall into classes of a quarter's growth, so similar sets are in the same or the next one.
+    What two sets have in common is at most what either shares with any set.
     """
     size_class = F.floor(F.log("n_shingles") / F.log(F.lit(100 / SIMILARITY)) + 1e-9)
-    sized = stored(rows.join(sets.select("set_id", "n_shingles"), "set_id")
-                   .select("signature", "set_id", "part", "n_shingles", size_class.alias("size_class")))
+    sized = stored(rows.join(sets.select("set_id", "n_shingles", "sketch", "shared"), "set_id")
+                   .where(F.col("shared") * 100 >= F.col("n_shingles") * SIMILARITY)
+                   .select("signature", "set_id", "part", "n_shingles", "sketch", "shared", size_class.alias("size_class")))
     x, y = sized.alias("x"), sized.withColumn("size_class", F.explode(F.array("size_class", F.col("size_class") + 1))).alias("y")
     near = ((F.col("x.n_shingles") > F.col("y.n_shingles"))
             | ((F.col("x.n_shingles") == F.col("y.n_shingles")) & (F.col("x.set_id") > F.col("y.set_id"))))
-    reach = F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * SIMILARITY
+    reach = (F.least("x.shared", "y.shared", "y.n_shingles") * (100 + SIMILARITY)
+             >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * SIMILARITY)
     return (x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.size_class") == F.col("y.size_class"))
-                   & near & reach & (F.col("x.part") != F.col("y.part")))
+                   & near & (F.col("x.part") != F.col("y.part")) & reach & close_by_sketch())
             .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")))
 
 

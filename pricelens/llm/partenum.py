@@ -12,10 +12,10 @@ from pricelens.llm.words import mixed
 PARITY_BITS = 1024
 
 
-def parity_sketch(items: np.ndarray) -> bytes:
+def parity_sketch(items: np.ndarray) -> np.ndarray:
     """One bit per slot of the domain: whether the set has an odd number of elements there."""
     slots = np.bincount((items & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS)
-    return np.packbits((slots & 1).astype(np.uint8)).tobytes()
+    return np.packbits((slots & 1).astype(np.uint8)).view(np.int64)
 
 
 def most_differences(size: int, similarity: Fraction) -> int:

@@ -10,8 +10,8 @@ import pyarrow as pa
 
 from pricelens.llm.words import Words, split_words
 
-#: Distinct words remembered by a worker before it starts over.
-REMEMBERED = 1_500_000
+#: Distinct words, and distinct pre-tokens, remembered by a worker before it starts over.
+REMEMBERED, PIECES = 800_000, 200_000
 
 
 @dataclass
@@ -39,6 +39,8 @@ class WordEncoder:
         if len(spaces) != len(fresh) - 1:  # a word holds white space beyond ASCII
             found = self.tokenizer.encode(fresh, is_pretokenized=True, add_special_tokens=False)
             return np.bincount(np.array(found.word_ids, np.int64), minlength=len(fresh)), np.array(found.ids, np.uint32)
+        if len(self.pieces) > PIECES:
+            self.pieces.clear()
         tokenize, pieces, ids, starts, sizes = self.tokenizer.model.tokenize, self.pieces, [], [], []
         for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(text):
             known = pieces.get(piece)
@@ -72,7 +74,6 @@ class WordEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         distinct, where, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.keys) > REMEMBERED:
-            self.pieces.clear()
             self.keys, self.first, self.size, self.ids = self.keys[:0], self.first[:0], self.size[:0], self.ids[:0]
         new = ~np.isin(distinct, self.keys, assume_unique=True)
         if new.any():
