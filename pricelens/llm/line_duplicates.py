@@ -10,34 +10,35 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.near_duplicates import SIMILARITY, close_by_sketch, probable_members, similar_rows
+from pricelens.llm.near_duplicates import SIMILARITY, WIDTH, close_by_sketch, probable_members, similar_rows
 from pricelens.llm.storage import stored
-from pricelens.llm.words import chunks, mixed, split_words
+from pricelens.llm.words import chunks, mixed, rolled, split_words
 from pricelens.sources.tables import read_table
 
-#: Lines with fewer distinct words are left alone.
-LEAST_WORDS = 5
-#: Slots of the table of word frequencies, which orders words from rare to common.
+#: Slots of the table of shingle frequencies, which orders shingles from rare to common.
 SLOTS = 1 << 16
 
 
-def _line_words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per run of texts: row and number of each line that counts, its first word, size, and the words.
+def _line_shingles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per run of texts: row and number of each line with a shingle, its first one, their number, and all of them.
 
-    Words are distinct within a line and sorted by hash.
+    Shingles are distinct within a line and sorted by hash.
     """
     for first, run in chunks(batch.column("text")):
         lines = pc.split_pattern(run, "\n")
         per_text = pc.list_value_length(lines).to_numpy(zero_copy_only=False).astype(np.int64)
         words = split_words(lines.flatten().cast(pa.large_string()))
-        order = np.lexsort((words.hashes, words.text))
-        h, line = words.hashes[order], words.text[order]
+        h = rolled(words, WIDTH)
+        line = words.text[: len(h)]
+        whole = line == words.text[WIDTH - 1 :]
+        h, line = h[whole], line[whole]
+        order = np.lexsort((h, line))
+        h, line = h[order], line[order]
         fresh = np.ones(len(h), bool)
         fresh[1:] = (h[1:] != h[:-1]) | (line[1:] != line[:-1])
         h, line = h[fresh], line[fresh]
         sizes = np.bincount(line, minlength=int(per_text.sum()))
-        taken = sizes >= LEAST_WORDS
-        h = h[taken[line]]
+        taken = sizes > 0
         sizes, number = sizes[taken], np.flatnonzero(taken)
         if not len(number):
             continue
@@ -53,7 +54,7 @@ def _set_ids(first: np.ndarray, sizes: np.ndarray, h: np.ndarray) -> np.ndarray:
 def _frequency_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(SLOTS, np.int64)
     for batch in batches:
-        for *_, h in _line_words(batch):
+        for *_, h in _line_shingles(batch):
             counts += np.bincount((h & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
     slots = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
@@ -61,7 +62,7 @@ def _frequency_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row, number, first, sizes, h in _line_words(batch):
+        for row, number, first, sizes, h in _line_shingles(batch):
             bit = np.uint64(1) << (h & np.uint64(63))
             low = (h >> np.uint64(6)) & np.uint64(1)
             halves = [np.bitwise_xor.reduceat(bit * (low == k), first).view(np.int64) for k in (0, 1)]
@@ -72,9 +73,9 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefix_rows(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rarest words of each distinct line: as many as it takes to share one with any similar line."""
+    """The rarest shingles of each distinct line: as many as it takes to share one with any similar line."""
     for batch in batches:
-        for _, _, first, sizes, h in _line_words(batch):
+        for _, _, first, sizes, h in _line_shingles(batch):
             line = np.repeat(np.arange(len(sizes)), sizes)
             order = np.lexsort((h, rarity[(h & np.uint64(SLOTS - 1)).astype(np.int64)], line))
             place = np.arange(len(h)) - first[line]
@@ -83,27 +84,27 @@ def _prefix_rows(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Itera
             names = _set_ids(first, sizes, h)[line[kept]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(h[order][kept].view(np.int64)), pa.array(names), pa.array(place[kept].astype(np.int32))],
-                names=["word", "set_id", "place"])
+                names=["shingle", "set_id", "place"])
 
 
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, first, sizes, h in _line_words(batch):
+        for _, _, first, sizes, h in _line_shingles(batch):
             items = [h[a : a + n].tobytes() for a, n in zip(first.tolist(), sizes.tolist())]
             yield pa.RecordBatch.from_arrays([pa.array(_set_ids(first, sizes, h)), pa.array(items, pa.binary())], names=["set_id", "items"])
 
 
 def _may_match() -> Column:
-    """Length, positional and sketch filters for lines x and y that share a word of their prefixes.
+    """Length, positional and sketch filters for lines x and y that share a shingle of their prefixes.
 
-    At the first word they share, no earlier word is common, so what follows bounds the overlap.
+    At the first shingle they share, no earlier one is common, so what follows bounds the overlap.
     """
     common = F.least(F.col("x.n_shingles") - F.col("x.place"), F.col("y.n_shingles") - F.col("y.place"))
     return ((common * (100 + SIMILARITY) >= (F.col("x.n_shingles") + F.col("y.n_shingles")) * SIMILARITY) & close_by_sketch(2))
 
 
 def _matched(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Names (set_id) of lines a whose candidate b is similar, by their whole sets of words."""
+    """Names (set_id) of lines a whose candidate b is similar, by their whole sets of shingles."""
     pairs = stored(pairs.distinct())
     members = stored(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct())
     holders = stored(sets.join(members, "set_id").select("first.doc_id").distinct())
@@ -118,13 +119,13 @@ def _matched(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines (doc_id, line_no from 0) that have an earlier match: a Jaccard similarity of 0.8 or more.
 
-    Lines are compared as sets of words, without regard to the case of A-Z. Earlier means a smaller
+    Lines are compared as sets of 5-word shingles, without regard to the case of A-Z. Earlier means a smaller
     doc_id, or the same and a smaller line number; an earlier match counts even if it is removed itself.
-    Lines with fewer than LEAST_WORDS distinct words never match.
+    Lines with fewer than five words never match.
 
-    Method: equal sets become one. Words are ordered from rare to common by a table of frequencies
+    Method: equal sets become one. Shingles are ordered from rare to common by a table of frequencies
     over all lines, and each line gives the prefix that it must share with a similar one. Every line
-    is first compared with the earliest line that has the same prefix word, which settles large groups
+    is first compared with the earliest line that has the same prefix shingle, which settles large groups
     at one comparison a row; the lines left are compared with all earlier ones that pass the filters.
     """
     docs = docs.select("doc_id", "text")
@@ -135,18 +136,18 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     lines = stored(docs.mapInArrow(_line_rows, "doc_id long, line_no long, set_id long, n_shingles long, sketch array<long>"))
     sets = stored(lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("n_shingles").alias("n_shingles"),
                                               F.first("sketch").alias("sketch")))
-    by_word = Window.partitionBy("word").orderBy("set_id")
-    prefixes = docs.mapInArrow(lambda it: _prefix_rows(it, rarity), "word long, set_id long, place int")
-    shared = (prefixes.select("*", F.lag("set_id").over(by_word).alias("before"), F.lead("set_id").over(by_word).alias("after"))
-              .where("coalesce(before <> set_id, false) or coalesce(after <> set_id, false)").select("word", "set_id", "place").distinct())
+    by_shingle = Window.partitionBy("shingle").orderBy("set_id")
+    prefixes = docs.mapInArrow(lambda it: _prefix_rows(it, rarity), "shingle long, set_id long, place int")
+    shared = (prefixes.select("*", F.lag("set_id").over(by_shingle).alias("before"), F.lead("set_id").over(by_shingle).alias("after"))
+              .where("coalesce(before <> set_id, false) or coalesce(after <> set_id, false)").select("shingle", "set_id", "place").distinct())
     rows = stored(stored(shared).join(sets, "set_id"))
 
-    earliest = F.first(F.struct("set_id", "n_shingles", "place", "sketch")).over(Window.partitionBy("word").orderBy("first"))
+    earliest = F.first(F.struct("set_id", "n_shingles", "place", "sketch")).over(Window.partitionBy("shingle").orderBy("first"))
     led = rows.select(F.struct("set_id", "n_shingles", "place", "sketch").alias("x"), earliest.alias("y"))
     pairs = led.where((F.col("x.set_id") != F.col("y.set_id")) & _may_match()).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
     matched = _matched(pairs, sets, docs)
     left = stored(rows.join(matched, "set_id", "left_anti"))
-    pairs = left.alias("x").join(rows.alias("y"), (F.col("x.word") == F.col("y.word")) & (F.col("y.first") < F.col("x.first")) & _may_match())
+    pairs = left.alias("x").join(rows.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("y.first") < F.col("x.first")) & _may_match())
     matched = stored(matched.union(_matched(pairs.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), sets, docs)))
 
     verdicts = stored(sets.select("set_id", "first").join(matched.withColumn("gone", F.lit(True)), "set_id", "left"))

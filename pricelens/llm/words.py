@@ -93,6 +93,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(hashes, text, start, end, data, np.bincount(text, minlength=len(texts)))
 
 
+def rolled(words: Words, width: int) -> np.ndarray:
+    """For each word, the hash of the run of `width` words that starts there, running on into later texts."""
+    h, step = words.hashes, np.uint64(0xD6E8FEB86659FD93)
+    size = max(len(h) - width + 1, 0)
+    run = h[:size].copy()
+    for k in range(1, width):
+        run = mixed(run * step + h[k : k + size])
+    return run
+
+
 def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     """Per text, the sorted distinct hashes of its runs of `width` words.
 
@@ -101,16 +111,11 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     h, n = words.hashes, words.count
     first = np.cumsum(n) - n
     step = np.uint64(0xD6E8FEB86659FD93)
-    rolled = np.zeros(len(h), np.uint64)
-    if len(h) >= width:
-        run = h[: len(h) - width + 1].copy()
-        for k in range(1, width):
-            run = mixed(run * step + h[k : len(h) - width + 1 + k])
-        rolled[: len(run)] = run
+    runs = rolled(words, width)
     sets = []
     for at, size in zip(first.tolist(), n.tolist()):
         if size >= width:
-            sets.append(np.unique(rolled[at : at + size - width + 1]))
+            sets.append(np.unique(runs[at : at + size - width + 1]))
         elif size:
             run = h[at : at + 1]
             for k in range(1, size):
