@@ -19,6 +19,12 @@ from pricelens.sources.tables import read_table
 SLOTS = 1 << 16
 
 
+def _sort_key(line: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """A number that orders shingles by line, then by as many leading bits of the hash as fit."""
+    bits = int(line[-1]).bit_length() + 1 if len(line) else 1
+    return line.astype(np.uint64) << np.uint64(64 - bits) | h >> np.uint64(bits)
+
+
 def _line_shingles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """Per run of texts: row and number of each line with a shingle, its first one, their number, and all of them.
 
@@ -32,7 +38,7 @@ def _line_shingles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         line = words.text[: len(h)]
         whole = line == words.text[WIDTH - 1 :]
         h, line = h[whole], line[whole]
-        order = np.lexsort((h, line))
+        order = np.argsort(_sort_key(line, h))
         h, line = h[order], line[order]
         fresh = np.ones(len(h), bool)
         fresh[1:] = (h[1:] != h[:-1]) | (line[1:] != line[:-1])
@@ -54,8 +60,9 @@ def _set_ids(first: np.ndarray, sizes: np.ndarray, h: np.ndarray) -> np.ndarray:
 def _frequency_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(SLOTS, np.int64)
     for batch in batches:
-        for *_, h in _line_shingles(batch):
-            counts += np.bincount((h & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
+        for _, run in chunks(batch.column("text")):
+            slots = rolled(split_words(run), WIDTH) & np.uint64(SLOTS - 1)
+            counts += np.bincount(slots.astype(np.int64), minlength=SLOTS)
     slots = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], names=["slot", "n"])
 
@@ -77,7 +84,7 @@ def _prefix_rows(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Itera
     for batch in batches:
         for _, _, first, sizes, h in _line_shingles(batch):
             line = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((h, rarity[(h & np.uint64(SLOTS - 1)).astype(np.int64)], line))
+            order = np.argsort(_sort_key(line, rarity[(h & np.uint64(SLOTS - 1)).astype(np.int64)] | h >> np.uint64(6)))
             place = np.arange(len(h)) - first[line]
             prefix = sizes - -(-SIMILARITY * sizes // 100) + 1
             kept = place < prefix[line]
@@ -108,9 +115,8 @@ def _matched(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = stored(pairs.distinct())
     members = stored(pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct())
     holders = stored(sets.join(members, "set_id").select("first.doc_id").distinct())
-    items = (probable_members(holders, docs, "doc_id").join(holders, "doc_id").select("text")
-             .mapInArrow(_item_rows, "set_id long, items binary"))
-    items = stored(items.join(members, "set_id").groupBy("set_id").agg(F.first("items").alias("items")))
+    items = probable_members(holders, docs, "doc_id").select("text").mapInArrow(_item_rows, "set_id long, items binary")
+    items = stored(probable_members(members, items, "set_id").groupBy("set_id").agg(F.first("items").alias("items")))
     both = (pairs.join(items.select(F.col("set_id").alias("a"), F.col("items").alias("items_a")), "a")
             .join(items.select(F.col("set_id").alias("b"), F.col("items").alias("items_b")), "b"))
     return stored(both.mapInArrow(similar_rows, "a long, b long").select(F.col("a").alias("set_id")).distinct())
@@ -130,9 +136,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     counts = docs.mapInArrow(_frequency_rows, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).collect()
-    rarity = np.zeros(SLOTS, np.int64)
+    rarity = np.zeros(SLOTS, np.uint64)  # number of binary digits of the frequency, in the highest six bits
     for slot, n in counts:
-        rarity[slot] = n
+        rarity[slot] = int(n).bit_length() << 58
     lines = stored(docs.mapInArrow(_line_rows, "doc_id long, line_no long, set_id long, n_shingles long, sketch array<long>"))
     sets = stored(lines.groupBy("set_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("n_shingles").alias("n_shingles"),
                                               F.first("sketch").alias("sketch")))
@@ -161,8 +167,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     `docs` needs doc_id (unique) and text. removed_lines lists the numbers of the removed lines, from
     0; it is empty where nothing went. A null text stays null.
     """
-    gone = stored(repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
-    joined = docs.drop("removed_lines").join(gone, "doc_id", "left")
+    joined = docs.drop("removed_lines").join(removed_lines(docs), "doc_id", "left")
     kept = F.expr("array_join(filter(split(text, '\\n', -1), (line, k) -> not array_contains(removed_lines, cast(k as bigint))), '\\n')")
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(kept)
     nothing = F.array().cast("array<bigint>")
@@ -170,6 +175,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         *[c for c in docs.columns if c != "removed_lines"], "removed_lines")
 
 
-def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's `documents` without lines that repeat, or nearly repeat, earlier ones."""
-    return without_repeated_lines(read_table(spark, folder, "documents"))
+def removed_lines(docs: DataFrame) -> DataFrame:
+    """Per document with repeated lines: doc_id and their numbers from 0, removed_lines."""
+    return stored(repeated_lines(docs).groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
+
+
+def document_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For each of the folder's `documents`, the numbers of the lines to remove; empty where all stay."""
+    docs = read_table(spark, folder, "documents").select("doc_id")
+    return docs.join(removed_lines(read_table(spark, folder, "documents")), "doc_id", "left").select(
+        "doc_id", F.coalesce("removed_lines", F.array().cast("array<bigint>")).alias("removed_lines"))

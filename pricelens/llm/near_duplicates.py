@@ -71,8 +71,9 @@ def _signature_rows(batches: Iterator[pa.RecordBatch], similarity: Fraction) ->
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        items = [items.tobytes() for _, items in _sets(batch)]
-        yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(items, pa.binary())], names=["set_id", "items"])
+        sets = [items for _, items in _sets(batch) if len(items)]
+        yield pa.RecordBatch.from_arrays([pa.array([_set_id(items) for items in sets], pa.int64()),
+                                          pa.array([items.tobytes() for items in sets], pa.binary())], names=["set_id", "items"])
 
 
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,10 +128,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     close = stored(pairs.join(sized.alias("x"), F.col("a") == F.col("x.set_id"))
                    .join(sized.alias("y"), F.col("b") == F.col("y.set_id"))
                    .where(close_by_sketch()).select("a", "b"))
-    members = close.select(F.col("a").alias("set_id")).union(close.select("b")).distinct()
-    holders = stored(sets.join(members, "set_id").select("doc_id", "set_id"))
-    texts = probable_members(holders, docs, "doc_id").join(holders, "doc_id").select("set_id", "text")
-    items = stored(texts.mapInArrow(_set_rows, "set_id long, items binary"))
+    members = stored(close.select(F.col("a").alias("set_id")).union(close.select("b")).distinct())
+    holders = stored(sets.join(members, "set_id").select("doc_id"))
+    items = probable_members(holders, docs, "doc_id").select("text").mapInArrow(_set_rows, "set_id long, items binary")
+    items = stored(items.groupBy("set_id").agg(F.first("items").alias("items")))
     both = (close.join(items.select(F.col("set_id").alias("a"), F.col("items").alias("items_a")), "a")
             .join(items.select(F.col("set_id").alias("b"), F.col("items").alias("items_b")), "b"))
     return stored(both.mapInArrow(similar_rows, "a long, b long"))
