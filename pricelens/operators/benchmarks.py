@@ -1,8 +1,7 @@
 """Medicare inpatient benchmarks and the benchmark join.
 
 The Medicare table is a national reference (one row per provider and DRG), so the
-per-provider benchmark is small and bounded by the number of Medicare providers; it
-is broadcast after its row count is checked. Repeats are resolved with ``max_by``
+per-provider benchmark is small; the planner chooses its join by its size. Repeats are resolved with ``max_by``
 aggregations rather than windows, so a hot key is combined map-side.
 """
 
@@ -20,8 +19,6 @@ from pricelens.schemas import CANONICAL_COLUMNS, CMS_COLUMNS, conform
 # DRGs of the default scope (major joint replacement of the lower extremity).
 SCOPE_DRGS = ["469", "470"]
 
-# Largest provider-benchmark table that is broadcast; above it the planner's join is used.
-MAX_BROADCAST_PROVIDERS = 2_000_000
 
 RAW_COLUMNS = [
     "row_pos", "rndrng_prvdr_ccn", "rndrng_prvdr_org_name", "rndrng_prvdr_city", "rndrng_prvdr_state_abrvtn",
@@ -151,12 +148,10 @@ def rebenchmark_rates(rates: DataFrame, bench: DataFrame, snapshot: Column | str
     The rate's own DRG row is used when the provider has it, else the provider blend.
     """
     lookup = provider_lookup(bench)
-    n = lookup.count()
-    side = F.broadcast(lookup) if n <= MAX_BROADCAST_PROVIDERS else lookup
     base = conform(rates).drop(*CMS_COLUMNS, "commercial_to_medicare_ratio", "cms_match_status",
                                "cms_match_confidence", "entity_resolution_method", "cms_snapshot_hash")
     base = base.withColumn("_ccn", normalize_ccn("ccn"))
-    j = base.join(side, base["_ccn"] == side["ccn"], "left").drop(side["ccn"])
+    j = base.join(lookup, base["_ccn"] == lookup["ccn"], "left").drop(lookup["ccn"])
     exact = F.try_element_at(F.col("by_drg"), F.col("procedure_code"))
     exact_s = F.struct(
         exact["ccn"].alias("cms_ccn"), exact["provider_name"].alias("cms_provider_name"),

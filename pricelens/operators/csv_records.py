@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 
 BLOCK_LINES = 1 << 16
 
-# One field: a quoted value with doubled quotes inside, or an unquoted run without commas.
-_FIELD_RE = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field of a record with a comma put in front: a quoted value with doubled quotes inside, or an
+# unquoted run without commas. Possessive, so that very long fields need no backtracking.
+_FIELD_RE = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# A quote between two characters of an unquoted cell, such as the inch mark in: 5" screw.
+_LITERAL_QUOTE_RE = r'(?<=[^,"])"(?=[^,"])'
 
 
 def running_sum(df: DataFrame, key: str, order: str, value: str, out: str,
@@ -36,6 +39,7 @@ def running_sum(df: DataFrame, key: str, order: str, value: str, out: str,
 
 
 def _quote_parity(text: Column) -> Column:
+    text = F.regexp_replace(text, _LITERAL_QUOTE_RE, "")
     return ((F.length(text) - F.length(F.regexp_replace(text, '"', ""))) % 2).cast("int")
 
 
@@ -94,7 +98,7 @@ def assemble_records(numbered: DataFrame, newline: Column | None = None) -> Data
 
 def split_cells(text: Column) -> Column:
     """CSV fields of one record: quoted fields lose their quotes and doubled quotes become one."""
-    raw = F.regexp_extract_all(text, F.lit(_FIELD_RE), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD_RE), 1)
 
     def unquote(c):
         inner = F.regexp_replace(F.regexp_extract(c, r'(?s)^"(.*)"$', 1), '""', '"')

@@ -46,7 +46,7 @@ def validate_roster(hospitals: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Raises when a hospital key repeats.
     """
-    dup = hospitals.groupBy(strip("hospital_key").alias("k")).count().where(F.col("count") > 1).limit(5).collect()
+    dup = hospitals.groupBy(strip("hospital_key").alias("k")).count().where((F.col("count") > 1) & (F.col("k") != "")).limit(5).collect()
     if dup:
         raise ValueError(f"hospital_key repeats in the roster: {[r['k'] for r in dup]}")
     tagged = hospitals.withColumn("_reason", _roster_reason())

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pricelens.operators.csv_records import running_sum
 
 SCI_OPEN_RE = r'"standard_charge_information"\s*:\s*\['
-_STRING_RE = r'"(?:[^"\\]|\\.)*"'
-_SCALAR_RE = r'^(null|true|false|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|"(?:[^"\\]|\\.)*")$'
+_STRING_RE = r'"(?:[^"\\]++|\\.)*+"'
+_SCALAR_RE = r'^(null|true|false|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|"(?:[^"\\]++|\\.)*+")$'
 
 
 def depth_delta(text: Column) -> Column:

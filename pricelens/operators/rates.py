@@ -27,9 +27,6 @@ from pricelens.schemas import CANONICAL_COLUMNS, conform
 
 UNPARSEABLE = "unparseable_numeric"
 
-# Rosters up to this many hospitals are broadcast to the rate rows; larger ones are joined by shuffle.
-MAX_BROADCAST_ROSTER = 1_000_000
-
 STRATEGY_TALL = "csv_tall_variant"
 STRATEGY_WIDE = "csv_wide_standardcharges"
 STRATEGY_JSON = "json_nested_standard_charge_information"
@@ -187,8 +184,9 @@ def json_rates(matched: DataFrame) -> DataFrame:
     c = matched.select("*", F.posexplode(F.coalesce("standard_charges", F.array().cast("array<string>"))).alias(
         "sc_idx", "sc_text"))
     c = c.withColumn("sc", F.from_json("sc_text", CHARGE_SCHEMA)).where(F.col("sc").isNotNull())
-    payers = F.filter(F.transform(F.coalesce(F.col("sc.payers_information"), F.array().cast("array<string>")),
-                                  lambda p: F.from_json(p, PAYER_SCHEMA)), lambda p: p.isNotNull())
+    objects = F.filter(F.coalesce(F.col("sc.payers_information"), F.array().cast("array<string>")),
+                       lambda p: F.json_object_keys(p).isNotNull())
+    payers = F.transform(objects, lambda p: F.from_json(p, PAYER_SCHEMA))
     c = c.withColumn("_payers", payers)
     g, k, mn, mx = (F.col("sc.gross_charge"), F.col("sc.discounted_cash"), F.col("sc.minimum"), F.col("sc.maximum"))
     line_bad = amount_is_bad(g) | amount_is_bad(k) | amount_is_bad(mn) | amount_is_bad(mx)
@@ -202,7 +200,7 @@ def json_rates(matched: DataFrame) -> DataFrame:
     amount = F.coalesce(parse_amount(dollar), parse_amount(est))
     note = F.nullif(F.concat_ws(" | ", F.concat(F.lit("setting="), setting), notes,
                                 F.when(amount.isNotNull() & algo.isNotNull(),
-                                       F.concat(F.lit("algorithm="), F.substring(algo, 1, 200)))), F.lit(""))
+                                       F.concat(F.lit("algorithm="), algo))), F.lit(""))
     path = F.concat(F.lit("standard_charge_information["), F.col("item_ref").cast("string"),
                     F.lit("].standard_charges["), F.col("sc_idx").cast("string"), F.lit("]"))
     return c.select(
@@ -267,13 +265,11 @@ def canonical_rates(resolved: DataFrame, file_profile: DataFrame, roster: DataFr
 
     ``file_profile``: ``file_id, hospital_key, file_name, ein, source_file_url, version_raw,
     family, strategy_suffix, template_issues, transparency_hospital_name,
-    transparency_address, npi_type_2``. ``roster`` (one row per hospital) is broadcast when its row count allows.
+    transparency_address, npi_type_2``. ``roster`` has one row per hospital.
     """
     j = resolved.join(file_profile, "file_id")
     side = roster.select("hospital_key", F.col("hospital_name").alias("_rh_name"), F.col("state").alias("_rh_state"),
                          F.col("ccn").alias("_rh_ccn"), F.col("mrf_url").alias("_rh_url"))
-    if side.count() <= MAX_BROADCAST_ROSTER:
-        side = F.broadcast(side)
     j = j.join(side, "hospital_key", "left")
     strategy = F.when(F.col("strategy_suffix").isNotNull(),
                       F.concat(F.col("strategy_base"), F.lit("|"), F.col("strategy_suffix"))).otherwise(

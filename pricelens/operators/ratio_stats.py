@@ -226,28 +226,18 @@ SELECT group_name, count(*) AS rows, quantile_cont(r, 0.25) AS q1, quantile_cont
 FROM m GROUP BY group_name
 """
 
-MAX_GROUP_RULES = 1000
-
 
 def assign_payer_groups(rates: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``group_name``: the matching rule with the smallest (priority, rule_id), matched by regex
     anywhere in the normalised payer name.
 
-    The rules are a configuration table; its size is checked and it is folded into one
-    expression, so no join and no pair enumeration is needed.
+    Only distinct payer names meet the rules; a name's group then joins back to its rates.
     """
-    n = rules.count()
-    if n > MAX_GROUP_RULES:
-        raise ValueError(f"payer group rules hold {n} rows; at most {MAX_GROUP_RULES} are supported")
-    rows = rules.select("rule_id", "priority", "group_name", "pattern").collect()
-    pn = normalize_payer_name("payer_name")
-    matches = F.array(*[
-        F.when(pn.rlike(r["pattern"]), F.struct(F.lit(r["priority"]).alias("p"), F.lit(r["rule_id"]).alias("i"),
-                                                 F.lit(r["group_name"]).alias("g")))
-        for r in rows
-    ]) if rows else F.array().cast("array<struct<p:int,i:int,g:string>>")
-    best = F.array_min(F.array_compact(matches))
-    return rates.withColumn("group_name", F.when(pn.isNotNull(), best["g"]))
+    named = rates.withColumn("_name", normalize_payer_name("payer_name"))
+    names = named.where(F.col("_name").isNotNull()).select("_name").distinct()
+    best = names.join(rules, F.expr("rlike(_name, pattern)")).groupBy("_name").agg(
+        F.min_by("group_name", F.struct("priority", "rule_id")).alias("group_name"))
+    return named.drop("group_name").join(best, "_name", "left").drop("_name")
 
 
 def payer_group_summary(rates: DataFrame, rules: DataFrame) -> DataFrame:

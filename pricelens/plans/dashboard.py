@@ -155,7 +155,10 @@ def export_rates_csv(spark, folder, out_dir=None):
 
 
 def export_rates_jsonl(spark, folder, out_dir=None):
-    return exports.export_rates_jsonl(rates(spark, folder), out_dir or new_output_dir(spark, "export"))
+    """The export as JSON lines, in the same folder as its CSV."""
+    out_dir = out_dir or new_output_dir(spark, "export")
+    exports.export_rates_csv(rates(spark, folder), out_dir)
+    return exports.export_rates_jsonl(rates(spark, folder), out_dir)
 
 
 def filtered_export(spark, folder, hospitals=None, states=None, statuses=None, methods=None, pattern=None,

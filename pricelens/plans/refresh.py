@@ -23,7 +23,7 @@ from pricelens.operators import artifacts as art
 from pricelens.operators import benchmarks as bm
 from pricelens.operators import refresh as rf
 from pricelens.plans.landing import Landing, run_timestamp
-from pricelens.schemas import CANONICAL_COLUMNS
+from pricelens.schemas import CANONICAL_COLUMNS, CANONICAL_DDL
 from pricelens.session import new_output_dir
 from pricelens.sinks import snapshots
 from pricelens.sources import landed
@@ -124,7 +124,7 @@ def refresh_hospitals(spark: SparkSession, folder: str, state_dir: str, force: b
     Hospitals are re-extracted when the plan says so; an output exists for a hospital
     when an earlier run of this state folder recorded one (possibly empty: a file with
     no rates in scope). Their new benchmarked rows replace their old ones; other
-    hospitals' rows are carried over unchanged. A hospital whose selected file cannot be
+    hospitals' rows are carried over, with their benchmark and ratio from the current Medicare table. A hospital whose selected file cannot be
     read counts as failed: it keeps its old rows and ledger row and is tried again next
     run. The rate table and the output list are written first, then the ledger, all as
     snapshot ``version`` (default: the next one).
@@ -133,7 +133,7 @@ def refresh_hospitals(spark: SparkSession, folder: str, state_dir: str, force: b
     rates_root, ledger_root = os.path.join(state_dir, "rates"), os.path.join(state_dir, "ledger")
     outputs_root = os.path.join(state_dir, "outputs")
     v = version or snapshots.next_version(spark, rates_root)
-    old_rates = snapshots.read_latest(spark, rates_root, before=v)
+    old_rates = snapshots.read_latest(spark, rates_root, before=v, schema=CANONICAL_DDL)
     old_outputs = snapshots.read_latest(spark, outputs_root, before=v)
     ledger = snapshots.read_latest(spark, ledger_root, before=v)
     if ledger is None:
@@ -151,11 +151,12 @@ def refresh_hospitals(spark: SparkSession, folder: str, state_dir: str, force: b
     done = todo.join(failed, "hospital_key", "left_anti")
     raw_bench = read_table(spark, folder, "medicare_benchmarks")
     snapshot = bm.benchmark_snapshot(raw_bench).first()["snapshot"]
-    fresh = bm.rebenchmark_rates(extract.canonical(), bm.load_benchmarks(raw_bench), snapshot).select(
-        *CANONICAL_COLUMNS).join(done, "hospital_key", "left_semi")
+    fresh = extract.canonical().join(done, "hospital_key", "left_semi").select(*CANONICAL_COLUMNS)
     if old_rates is not None:
         kept = old_rates.join(done, "hospital_key", "left_anti").select(*CANONICAL_COLUMNS)
         fresh = kept.unionByName(fresh)
+    # Kept rows are joined again too, so that one table never mixes two Medicare snapshots.
+    fresh = bm.rebenchmark_rates(fresh, bm.load_benchmarks(raw_bench), snapshot)
     nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = fresh.repartition(nparts, "hospital_key", "source_file_name")
     written = snapshots.write_version(table, rates_root, v, partition_by=["hospital_key"])

@@ -43,6 +43,9 @@ KEY_EXPORT_COLUMNS = [
 ]
 
 
+CANONICAL_DDL = ", ".join(f"{name} {kind.simpleString()}" for name, kind in CANONICAL_FIELDS)
+
+
 def conform(df):
     """Project a DataFrame onto the canonical columns, in order and with their types."""
     from pyspark.sql import functions as F

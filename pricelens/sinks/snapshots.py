@@ -47,13 +47,15 @@ def latest_version(spark: SparkSession, root: str, before: int | None = None) ->
     return vs[-1] if vs else None
 
 
-def read_version(spark: SparkSession, root: str, version: int) -> DataFrame:
-    return spark.read.parquet(version_path(root, version))
+def read_version(spark: SparkSession, root: str, version: int, schema: str | None = None) -> DataFrame:
+    """A snapshot; one that may have no rows and is partitioned needs its schema (a DDL string)."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(version_path(root, version))
 
 
-def read_latest(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+def read_latest(spark: SparkSession, root: str, before: int | None = None, schema: str | None = None) -> DataFrame | None:
     v = latest_version(spark, root, before)
-    return None if v is None else read_version(spark, root, v)
+    return None if v is None else read_version(spark, root, v, schema)
 
 
 def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> DataFrame:
@@ -63,7 +65,7 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: list[str
         writer = writer.partitionBy(*partition_by)
     path = version_path(root, version)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def next_version(spark: SparkSession, root: str) -> int:

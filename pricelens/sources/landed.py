@@ -160,7 +160,7 @@ def decode_lines(lines: DataFrame, encodings: DataFrame) -> DataFrame:
                    .otherwise(F.make_valid_utf8(as_utf8)))
             .when(F.col("encoding") == "cp1252", F.translate(latin, CP1252_FROM, CP1252_TO))
             .otherwise(latin))
-    text = F.when((F.col("line_no") == 0) & text.startswith("﻿"), F.substring(text, 2, 1 << 30)).otherwise(text)
+    text = F.when((F.col("line_no") == 0) & text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
     return j.withColumn("text", text).drop("line")
 
 
