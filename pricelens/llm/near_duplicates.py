@@ -171,8 +171,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     # Each set with its neighbour in every signature it shares.
     order = Window.partitionBy("signature").orderBy(F.xxhash64("set_id"), "set_id")
     chained = shared.select(F.col("set_id").alias("a"), F.lag("set_id").over(order).alias("b"))
-    links = _verified(_pairs(chained), sets, docs)
-    open_rows = _open_rows(shared, links)
+    parts = stored(connected_components(_verified(_pairs(chained), sets, docs)))
+    open_rows = _open_rows(shared, parts)
 
     # Sets with many common signatures: each with the most central set that has the same one.
     common = open_rows.where(F.col("holders") > COMMON)
@@ -183,13 +183,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     held = _shared_items(common, sets, docs)
     central = Window.partitionBy("signature").orderBy(F.col("shared") / F.col("n_shingles") * -1, "set_id")
     starred = common.join(held, "set_id").select(F.col("set_id").alias("a"), F.first("set_id").over(central).alias("b"))
-    links = links.union(_verified(_pairs(starred), sets, docs))
+    parts = stored(connected_components(_verified(_pairs(starred), sets, docs).union(parts)))
 
     # All pairs that are still in different groups.
-    rare = _open_rows(open_rows.where(F.col("holders") <= COMMON).select("signature", "set_id"), links)
-    common = _open_rows(common, links)
+    rare = _open_rows(open_rows.where(F.col("holders") <= COMMON).select("signature", "set_id"), parts)
+    common = _open_rows(common, parts)
     pairs = _across(rare, sets.withColumn("shared", F.col("n_shingles"))).union(_across(common, held)).distinct()
-    parts = stored(connected_components(links.union(_verified(pairs, sets, docs))))
+    parts = stored(connected_components(_verified(pairs, sets, docs).union(parts)))
 
     smallest = stored(sets.join(parts.withColumnRenamed("node", "set_id"), "set_id", "left")
                       .withColumn("component", F.coalesce("component", "set_id")).select("set_id", "doc_id", "component"))
@@ -203,12 +203,13 @@ def _pairs(rows: DataFrame) -> DataFrame:
     return rows.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _open_rows(rows: DataFrame, links: DataFrame) -> DataFrame:
+def _open_rows(rows: DataFrame, parts: DataFrame) -> DataFrame:
     """The rows (signature, set_id) of signatures that are held in several groups of linked sets.
 
+    `parts` has the group (component) of every linked set (node).
     Adds the set's group, part, and the signature's number of holders.
     """
-    parts = stored(connected_components(links).select(F.col("node").alias("set_id"), F.col("component").alias("part")))
+    parts = parts.select(F.col("node").alias("set_id"), F.col("component").alias("part"))
     labelled = stored(rows.join(parts, "set_id", "left").withColumn("part", F.coalesce("part", "set_id")))
     spread = labelled.groupBy("signature").agg(F.count("*").alias("holders"), F.min("part").alias("lo"), F.max("part").alias("hi"))
     return stored(labelled.join(stored(spread.where("lo <> hi").select("signature", "holders")), "signature"))
