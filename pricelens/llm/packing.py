@@ -10,10 +10,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.running_sums import spread, with_sum_before
 from pricelens.llm.storage import stored
 from pricelens.llm.token_ids import encoder
 from pricelens.llm.words import chunks
@@ -111,8 +111,20 @@ def _places(plan: list[Sequences]) -> np.ndarray:
     return np.array(sorted(rows), np.int64).reshape(-1, 5)
 
 
+def _numbers(length: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Number the pieces of each length from `seen`, which counts them on."""
+    order = np.argsort(length, kind="stable")
+    counts = np.bincount(length, minlength=len(seen))
+    numbers = np.empty(len(length), np.int64)
+    numbers[order] = np.arange(len(length)) - np.repeat(np.cumsum(counts) - counts - seen, counts)
+    seen += counts
+    return numbers
+
+
 def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int) -> Iterator[pa.RecordBatch]:
+    """Pieces with the task that made them and their number among its pieces of the same length."""
     encode = encoder(tokenizer).encode
+    task, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
     for batch in batches:
         names = batch.column("doc_id")
         rows, row, piece, start, length, crc = 0, [], [], [], [], []
@@ -133,8 +145,9 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int) ->
                 at = end
         yield pa.RecordBatch.from_arrays(
             [names.take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
-             *(pa.array(x, pa.int64()) for x in (start, length, crc))],
-            names=["doc_id", "piece", "start", "length", "ids_crc32"])
+             *(pa.array(x, pa.int64()) for x in (start, length, crc)),
+             pa.array(np.full(len(row), task, np.int64)), pa.array(_numbers(np.array(length, np.int64), seen))],
+            names=["doc_id", "piece", "start", "length", "ids_crc32", "task", "number"])
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
@@ -149,13 +162,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
     Packing needs only the number of pieces of each length, so the plan is made from at most
     `capacity` counts. Sets that dominate every alternative for their largest piece (Martello and
     Toth) are fixed first, and the rest goes best-fit. Pieces of one length then take that length's
-    places in the order of their rank, which is computed without gathering a length in one task.
+    places in order. Each task numbers its own pieces of a length, and a small table says how many
+    the tasks before it have, so no length is gathered or sorted.
     """
     pieces = docs.select("doc_id", "text").mapInArrow(
-        lambda it: _pieces(it, tokenizer, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long")
-    pieces = stored(pieces.withColumn("one", F.lit(1)).withColumn("position", spread("doc_id", "piece")))
+        lambda it: _pieces(it, tokenizer, capacity),
+        "doc_id long, piece int, start long, length long, ids_crc32 long, task long, number long")
+    pieces = stored(pieces)
+    totals = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("n")))
     counts = np.zeros(capacity + 1, np.int64)
-    for length, n in pieces.groupBy("length").count().collect():
+    for length, n in totals.groupBy("length").agg(F.sum("n")).collect():
         counts[length] = n
     places = _places(plan_sequences(counts, capacity))
     keys = places[:, 0] << 44 | places[:, 1]
@@ -167,8 +183,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) ->
         turn, inside = np.divmod(rank - slot[:, 1], slot[:, 2])
         return pd.DataFrame({"sequence_id": slot[:, 3] + turn, "offset": slot[:, 4] + inside * length})
 
-    ranked = with_sum_before(pieces, "length", "position", ["doc_id", "piece", "start"], "one", "rank")
-    return ranked.withColumn("at", place("length", "rank")).select(
+    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = stored(totals.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    return pieces.join(before, ["length", "task"]).withColumn("at", place("length", F.col("before") + F.col("number"))).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "at.sequence_id", "at.offset")
 
 
