@@ -51,17 +51,24 @@ def line_depths(lines: DataFrame) -> DataFrame:
 def document_facts(depths: DataFrame) -> DataFrame:
     """Per JSON document: the lines that open and close the charge array, and its skeleton text.
 
-    Only lines outside the array (the document's metadata) are gathered per document.
+    Only lines outside the array (the document's metadata) are gathered, and only for files that are
+    nested like one document: web pages and JSON lines under a ``.json`` name are never gathered.
+    A document without the array, or with all of it on one line (``inline``), is its own skeleton.
     """
-    outer = (F.col("depth_before") <= 1) | (F.col("depth_after") <= 1)
-    facts = depths.groupBy("file_id").agg(
-        F.min(F.when(F.col("text").rlike(SCI_OPEN_RE) & (F.col("depth_before") <= 1), F.col("line_no"))).alias(
-            "open_line"),
+    opens = F.col("text").rlike(SCI_OPEN_RE) & (F.col("depth_before") <= 1)
+    shape = depths.groupBy("file_id").agg(
+        F.min(F.when(opens, F.struct("line_no", "depth_after"))).alias("_open"),
         F.max_by("depth_after", "line_no").alias("final_depth"),
         F.min("depth_before").alias("min_depth"),
-        F.array_sort(F.collect_list(F.when(outer, F.struct("line_no", "text")))).alias("outer_lines"))
-    facts = facts.withColumn("close_line", F.array_min(F.transform(
-        F.filter("outer_lines", lambda x: x["line_no"] > F.col("open_line")), lambda x: x["line_no"])))
+        F.count_if((F.col("depth_before") == 0) & F.col("text").rlike(r"\S")).alias("_roots"))
+    nested = shape.where("_roots = 1 and final_depth = 0 and min_depth >= 0").select("file_id")
+    outer = depths.where((F.col("depth_before") <= 1) | (F.col("depth_after") <= 1)).join(nested, "file_id").groupBy(
+        "file_id").agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("outer_lines"))
+    facts = shape.join(outer, "file_id", "left").select(
+        "file_id", F.col("_open.line_no").alias("open_line"), "final_depth", "min_depth", "outer_lines",
+        F.coalesce(F.col("_open.depth_after") <= 1, F.lit(False)).alias("inline"))
+    facts = facts.withColumn("close_line", F.when(~F.col("inline"), F.array_min(F.transform(
+        F.filter("outer_lines", lambda x: x["line_no"] > F.col("open_line")), lambda x: x["line_no"]))))
     facts = facts.withColumn("open_text", F.try_element_at(
         F.filter("outer_lines", lambda x: x["line_no"] == F.col("open_line")), F.lit(1))["text"]).withColumn(
         "close_text", F.try_element_at(F.filter("outer_lines", lambda x: x["line_no"] == F.col("close_line")), F.lit(1))["text"])
@@ -75,33 +82,67 @@ def document_facts(depths: DataFrame) -> DataFrame:
     closing = F.when(bare_close, F.regexp_extract("close_text", r"^[^\]]*(\].*)$", 1)).otherwise(
         F.concat(F.lit("]"), F.substring_index("close_text", "]", -1)))
     tail = F.concat_ws("\n", closing, text_of(lambda x: x["line_no"] > F.col("close_line")))
-    found = F.col("open_line").isNotNull() & F.col("close_line").isNotNull()
-    return facts.select("file_id", "open_line", "close_line", "final_depth", "min_depth",
-                        F.coalesce(bare_close, F.lit(True)).alias("close_bare"),
-                        F.when(found, F.concat(head, tail)).alias("skeleton"))
+    skeleton = F.when(F.col("open_line").isNull() | F.col("inline"), text_of(lambda x: F.lit(True))).when(
+        F.col("close_line").isNotNull(), F.concat(head, tail))
+    return facts.select("file_id", "open_line", "close_line", "final_depth", "min_depth", "inline",
+                        F.coalesce(bare_close, F.lit(True)).alias("close_bare"), skeleton.alias("skeleton"))
+
+
+def _inline_elements(depths: DataFrame, facts: DataFrame) -> DataFrame:
+    """Elements of arrays that open and close on one line."""
+    line = depths.join(facts.where("inline").select("file_id", F.col("open_line").alias("line_no")), ["file_id", "line_no"])
+    whole = F.concat(F.when(F.col("depth_before") == 1, "{").otherwise(""), F.when(
+        F.col("depth_after") == 1, F.concat(_clean_element(F.col("text")), F.lit("}"))).otherwise(F.col("text")))
+    array = F.from_json(whole, "standard_charge_information array<string>")["standard_charge_information"]
+    return line.select("file_id", F.posexplode(array).alias("item_ref", "item_text")).select(
+        "file_id", F.col("item_ref").cast("long").alias("item_ref"), F.coalesce("item_text", F.lit("null")).alias("item_text"))
 
 
 def document_elements(depths: DataFrame, facts: DataFrame) -> DataFrame:
-    """Elements of each document's charge array: ``file_id, item_ref, item_text``."""
-    bounds = facts.select("file_id", "open_line", "close_line", "close_bare")
+    """Elements of each document's charge array: ``file_id, item_ref, item_text``.
+
+    An element may start on the line that opens the array, share a line with others, or start on
+    the line that ends the one before it (``}, {``); such a line counts as two.
+    """
+    bounds = facts.where("not inline").select("file_id", "open_line", "close_line", "close_bare")
     body = depths.join(bounds, "file_id").where(
-        (F.col("line_no") > F.col("open_line"))
-        & ((F.col("line_no") < F.col("close_line"))
-           | ((F.col("line_no") == F.col("close_line")) & ~F.col("close_bare")))
-        & (F.col("depth_before") >= 2))
-    body = body.withColumn("text", F.when(F.col("line_no") == F.col("close_line"),
-                                          F.regexp_replace("text", r"\][^\]]*$", "")).otherwise(F.col("text")))
-    starts = (F.col("depth_before") == 2) & (F.regexp_replace("text", r"(?U)\s", "") != "")
-    body = running_sum(body.withColumn("_start", starts.cast("long")), "file_id", "line_no", "_start", "_before")
-    body = body.withColumn("item_ref", F.when(F.col("_start") == 1, F.col("_before")).otherwise(
-        F.col("_before") - 1)).where(F.col("item_ref") >= 0)
-    single_line = (F.col("_start") == 1) & ((F.col("depth_after") <= 2) | (F.col("line_no") == F.col("close_line")))
-    one = body.where(single_line).select("file_id", "item_ref", _clean_element(F.col("text")).alias("item_text"))
-    many = body.where(~single_line).groupBy("file_id", "item_ref").agg(
-        F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_p")).select(
+        (F.col("line_no") == F.col("open_line"))
+        | ((F.col("line_no") > F.col("open_line")) & (F.col("depth_before") >= 2)
+           & ((F.col("line_no") < F.col("close_line"))
+              | ((F.col("line_no") == F.col("close_line")) & ~F.col("close_bare")))))
+    first, last = F.col("line_no") == F.col("open_line"), F.col("line_no") == F.col("close_line")
+    body = body.withColumn("text", F.when(first, F.regexp_replace("text", r'^.*?"standard_charge_information"\s*:\s*\[', ""))
+                           .when(last, F.regexp_replace("text", r"\][^\]]*$", "")).otherwise(F.col("text")))
+    body = body.withColumn("depth_before", F.when(first, 2).otherwise(F.col("depth_before")))
+
+    def part(half, text, before, after):
+        return F.struct((F.col("line_no") * 2 + half).alias("at"), text.alias("text"),
+                        before.cast("long").alias("before"), after.cast("long").alias("after"))
+
+    turn = (F.col("depth_before") == 3) & F.col("text").rlike(r"^\s*\}\s*,\s*\{")
+    parts = F.when(turn, F.array(
+        part(0, F.lit("}"), F.lit(3), F.lit(2)),
+        part(1, F.regexp_replace("text", r"^\s*\}\s*,", ""), F.lit(2), F.col("depth_after")))).otherwise(
+        F.array(part(0, F.col("text"), F.col("depth_before"), F.col("depth_after"))))
+    body = body.select("file_id", last.alias("_last"), F.inline(parts))
+
+    starts = (F.col("before") == 2) & (F.regexp_replace("text", r"(?U)\s", "") != "")
+    complete = starts & ((F.col("after") <= 2) | F.col("_last"))
+    several = F.when(complete & F.col("text").rlike(r"\}\s*,\s*\{"), F.from_json(
+        F.concat(F.lit("["), _clean_element(F.col("text")), F.lit("]")), "array<string>"))
+    body = body.withColumn("_complete", complete).withColumn("_several", several).withColumn(
+        "_several", F.when(F.size("_several") > 1, F.col("_several"))).withColumn(
+        "_start", F.when(starts, F.when(F.col("_several").isNotNull(), F.size("_several")).otherwise(1)).otherwise(0).cast("long"))
+    body = running_sum(body, "file_id", "at", "_start", "_before")
+    one = body.where("_complete").select("file_id", "_before", F.posexplode(
+        F.coalesce("_several", F.array(_clean_element(F.col("text"))))).alias("_k", "item_text")).select(
+        "file_id", (F.col("_before") + F.col("_k")).alias("item_ref"), "item_text")
+    many = body.where(~F.col("_complete")).withColumn("item_ref", F.col("_before") + F.col("_start") - 1).where(
+        "item_ref >= 0").groupBy("file_id", "item_ref").agg(
+        F.array_sort(F.collect_list(F.struct("at", "text"))).alias("_p")).select(
         "file_id", "item_ref", _clean_element(F.array_join(F.transform("_p", lambda p: p["text"]), "\n")).alias(
-            "item_text"))
-    return one.unionByName(many)
+            "item_text")).where("item_text <> ''")
+    return one.unionByName(many).unionByName(_inline_elements(depths, facts))
 
 
 def document_status(facts: DataFrame, elements: DataFrame) -> DataFrame:
@@ -111,8 +152,9 @@ def document_status(facts: DataFrame, elements: DataFrame) -> DataFrame:
         F.min_by("item_text", "item_ref").alias("first_item_text"))
     docs = facts.join(el_ok, "file_id", "left")
     keys = F.json_object_keys("skeleton")
-    ok = (F.col("open_line").isNotNull() & F.col("close_line").isNotNull() & (F.col("final_depth") == 0)
-          & (F.col("min_depth") >= 0) & keys.isNotNull() & F.coalesce(F.col("_els_ok"), F.lit(True)))
+    found = F.col("open_line").isNotNull() | ~F.array_contains(keys, "standard_charge_information")
+    ok = (F.coalesce(found, F.lit(False)) & (F.col("final_depth") == 0) & (F.col("min_depth") >= 0)
+          & keys.isNotNull() & F.coalesce(F.col("_els_ok"), F.lit(True)))
     return docs.select("file_id", ok.alias("doc_ok"), F.when(ok, keys).alias("top_keys"),
                        F.when(ok, F.get_json_object("skeleton", "$.version")).alias("version_raw"),
                        F.when(ok, F.col("first_item_text")).alias("first_item_text"))
