@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import benchmarks as bm
+from pricelens.operators import provider_ids as ids
 from pricelens.session import new_output_dir
 from pricelens.sinks.partitioned import write_by_hospital
 from pricelens.sources.tables import read_table
@@ -55,3 +56,13 @@ def rebenchmark_rates(spark, folder, snapshot=None, out_dir=None):
 def dataset_dq_flags(spark, folder, snapshot=None):
     out = benchmark_rates(spark, folder, read_table(spark, folder, "rate_exports"), snapshot)
     return bm.dataset_dq_flags(out)
+
+
+def assign_provider_ids(spark, folder, out_dir=None):
+    """Medicare ids of the roster's hospitals. Those with several candidates are also written apart, for review."""
+    target = out_dir or new_output_dir(spark, "provider_ids")
+    ids.assign_provider_ids(read_table(spark, folder, "hospitals"), load_benchmarks(spark, folder)).write.parquet(
+        os.path.join(target, "assigned"))
+    assigned = spark.read.parquet(os.path.join(target, "assigned"))
+    assigned.where("method = 'ambiguous'").write.parquet(os.path.join(target, "ambiguous"))
+    return assigned

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "hospitals", "index_texts", "mrf_files", "mrf_lines", "fetch_log", "medicare_benchmarks",
-    "extract_ledger", "layout_snapshots", "payer_group_rules", "rate_exports",
+    "extract_ledger", "layout_snapshots", "payer_group_rules", "rate_exports", "refreshed_rates",
 )
 
 
