@@ -77,13 +77,15 @@ def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per run of texts: each shingle once, with the number of texts that have it and the set of one of them."""
     for batch in batches:
         names = batch.column("set_id")
         for first, run in chunks(batch.column("text")):
             sets = shingle_sets(split_words(run), WIDTH)
             rows = np.repeat(np.arange(first, first + len(sets)), [len(items) for items in sets])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets).view(np.int64)), names.take(pa.array(rows))],
-                                             names=["item", "set_id"])
+            items, at, n = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(n), names.take(pa.array(rows[at]))],
+                                             names=["item", "n", "set_id"])
 
 
 def close_by_sketch(longs: int = PARITY_BITS // 64) -> Column:
@@ -219,8 +221,8 @@ def _shared_items(rows: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFram
     """For the sets in `rows`, how many of their shingles at least one other of these sets has."""
     holders = stored(rows.select("set_id").distinct().join(sets, "set_id").select("set_id", "doc_id", "n_shingles", "sketch"))
     texts = probable_members(holders, docs, "doc_id").join(holders, "doc_id").select("set_id", "text")
-    alone = (texts.mapInArrow(_item_rows, "item long, set_id long").groupBy("item")
-             .agg(F.count("*").alias("n"), F.first("set_id").alias("set_id")).where("n = 1")
+    alone = (texts.mapInArrow(_item_rows, "item long, n long, set_id long").groupBy("item")
+             .agg(F.sum("n").alias("n"), F.first("set_id").alias("set_id")).where("n = 1")
              .groupBy("set_id").agg(F.count("*").alias("alone")))
     return stored(holders.join(alone, "set_id", "left")
                   .select("set_id", "n_shingles", "sketch", (F.col("n_shingles") - F.coalesce("alone", F.lit(0))).alias("shared")))
