@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.near_duplicates import SIMILARITY, WIDTH, close_by_sketch, probable_members, similar_rows
 from pricelens.llm.storage import stored
-from pricelens.llm.words import chunks, mixed, rolled, split_words
+from pricelens.llm.words import chunks, mixed, rolled, short_runs, split_words
 from pricelens.sources.tables import read_table
 
 #: Slots of the table of shingle frequencies, which orders shingles from rare to common.
@@ -21,14 +21,14 @@ SLOTS = 1 << 16
 
 def _sort_key(line: np.ndarray, h: np.ndarray) -> np.ndarray:
     """A number that orders shingles by line, then by as many leading bits of the hash as fit."""
-    bits = int(line[-1]).bit_length() + 1 if len(line) else 1
+    bits = int(line.max()).bit_length() + 1 if len(line) else 1
     return line.astype(np.uint64) << np.uint64(64 - bits) | h >> np.uint64(bits)
 
 
 def _line_shingles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
     """Per run of texts: row and number of each line with a shingle, its first one, their number, and all of them.
 
-    Shingles are distinct within a line and sorted by hash.
+    Shingles are distinct within a line and sorted by hash. A line of one to four words is one shingle.
     """
     for first, run in chunks(batch.column("text")):
         lines = pc.split_pattern(run, "\n")
@@ -37,7 +37,8 @@ def _line_shingles(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
         h = rolled(words, WIDTH)
         line = words.text[: len(h)]
         whole = line == words.text[WIDTH - 1 :]
-        h, line = h[whole], line[whole]
+        short, alone = short_runs(words, WIDTH)
+        h, line = np.concatenate((h[whole], alone)), np.concatenate((line[whole], short))
         order = np.argsort(_sort_key(line, h))
         h, line = h[order], line[order]
         fresh = np.ones(len(h), bool)
@@ -80,13 +81,17 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _prefix_rows(batches: Iterator[pa.RecordBatch], rarity: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The rarest shingles of each distinct line: as many as it takes to share one with any similar line."""
+    """The rarest shingles of each distinct line: as many as it takes to share one with any similar line.
+
+    Lines with so few shingles that one more or less is too great a difference match equal ones only and give none.
+    """
     for batch in batches:
         for _, _, first, sizes, h in _line_shingles(batch):
             line = np.repeat(np.arange(len(sizes)), sizes)
             order = np.argsort(_sort_key(line, rarity[(h & np.uint64(SLOTS - 1)).astype(np.int64)] | h >> np.uint64(6)))
             place = np.arange(len(h)) - first[line]
             prefix = sizes - -(-SIMILARITY * sizes // 100) + 1
+            prefix[100 * sizes < SIMILARITY * (sizes + 1)] = 0
             kept = place < prefix[line]
             names = _set_ids(first, sizes, h)[line[kept]]
             yield pa.RecordBatch.from_arrays(
@@ -127,7 +132,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are compared as sets of 5-word shingles, without regard to the case of A-Z. Earlier means a smaller
     doc_id, or the same and a smaller line number; an earlier match counts even if it is removed itself.
-    Lines with fewer than five words never match.
+    A line of one to four words is one shingle, so it matches lines of the same words only; a blank line never matches.
 
     Method: equal sets become one. Shingles are ordered from rare to common by a table of frequencies
     over all lines, and each line gives the prefix that it must share with a similar one. Every line

@@ -103,6 +103,17 @@ def rolled(words: Words, width: int) -> np.ndarray:
     return run
 
 
+def short_runs(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of one to `width` - 1 words, and of each the one shingle that `shingle_sets` gives it."""
+    text = np.flatnonzero((words.count > 0) & (words.count < width))
+    first, size = (np.cumsum(words.count) - words.count)[text], words.count[text]
+    run, step = words.hashes[first], np.uint64(0xD6E8FEB86659FD93)
+    for k in range(1, width - 1):
+        longer = size > k
+        run[longer] = mixed(run[longer] * step + words.hashes[first[longer] + k])
+    return text, run + size.astype(np.uint64)
+
+
 def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     """Per text, the sorted distinct hashes of its runs of `width` words.
 

@@ -52,9 +52,16 @@ def test_exact_duplicates(docs, none):
 def test_repeated_lines(docs, none):
     found = {r.doc_id: (r.text, r.removed_lines) for r in line_duplicates.without_repeated_lines(docs).collect()}
     assert found[0] == (PROSE, []) and found[1] == ("", [0]) and found[3] == (None, []) and found[11] == ("a b c d e f", [0])
+    assert found[6] == ("one two", []) and found[7] == ("", [0]) and found[9] == ("é é", [])
     assert line_duplicates.without_repeated_lines(none).count() == 0
 
 
+def test_short_lines_repeat(spark):
+    texts = ["All rights reserved.\n\na b c d\nb a\na b", "a b c\nALL  rights reserved.\n\na b c d e\na b c d\na b\nx", "x\na b c d e\nd c b a"]
+    found = {r.doc_id: r.removed_lines for r in line_duplicates.without_repeated_lines(rows(spark, texts)).collect()}
+    assert found == {0: [], 1: [1, 4, 5], 2: [0, 1]}
+
+
 def test_packing(docs, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     found = packing.pack_documents(docs, path, capacity=64).collect()
