@@ -69,7 +69,7 @@ class _Counter:
 
     def totals(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Words and tokens of each text of a run."""
-        words = split_words(texts)
+        words = split_words(texts, cased=True)
         if not len(words.hashes):
             return words.count, words.count
         if len(self.keys) > REMEMBERED:
@@ -78,7 +78,7 @@ class _Counter:
         new = ~np.isin(distinct, self.keys, assume_unique=True)
         data, where, hashes = words.data.tobytes(), where[new], distinct[new]
         spans = zip(words.start[where].tolist(), words.end[where].tolist(), range(len(where)))
-        fresh = sorted((WORD_START + data[a:b].lower().decode("utf-8", "replace"), k) for a, b, k in spans)
+        fresh = sorted((WORD_START + data[a:b].decode("utf-8", "replace"), k) for a, b, k in spans)
         counts = np.zeros(len(fresh), np.int64)
         counts[[k for _, k in fresh]] = count_tokens([word for word, _ in fresh], self.scores)
         at = np.searchsorted(self.keys, hashes)
@@ -95,7 +95,7 @@ def token_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     `docs` needs doc_id and text; other columns are ignored. `vocabulary` is a sentencepiece model
     file, of which only the pieces and their order are used. Words are split at ASCII white space and
-    A-Z is read as small letters. A null, empty or blank text has 0 of both.
+    keep their case, as the pieces do. A null, empty or blank text has 0 of both.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,8 @@ _IS_WORD = ~np.isin(_BYTES, [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 #: A-Z in lower case, white space as 0, every other byte plus nothing.
 _FOLDED = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint64) + np.uint64(1)
 _FOLDED[~_IS_WORD] = 0
+#: The same with A-Z as they are.
+_CASED = np.where(_IS_WORD, _BYTES.astype(np.uint64) + np.uint64(1), np.uint64(0))
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -66,8 +68,8 @@ def chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         first = last
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words are runs of bytes other than the space and 0x09 to 0x0D; hashes ignore the case of A-Z.
+def split_words(texts: pa.Array, cased: bool = False) -> Words:
+    """Words are runs of bytes other than the space and 0x09 to 0x0D; hashes ignore the case of A-Z unless `cased`.
 
     `texts` is a large_string array without nulls, as `chunks` gives it.
     """
@@ -89,7 +91,7 @@ def split_words(texts: pa.Array) -> Words:
     up, down = _power_tables(len(data))
     hashes = np.zeros(0, np.uint64)
     if len(start):
-        hashes = mixed(np.add.reduceat(_FOLDED[data] * up, start) * down[start])
+        hashes = mixed(np.add.reduceat((_CASED if cased else _FOLDED)[data] * up, start) * down[start])
     return Words(hashes, text, start, end, data, np.bincount(text, minlength=len(texts)))
 
 

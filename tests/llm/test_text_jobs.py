@@ -103,8 +103,21 @@ def test_search_and_token_counts(spark, docs, none):
     assert vector_search.nearest_vectors(table.limit(0), table).count() == 0
     scores = {"▁": -3.0, "a": -3.0, "b": -3.0, "▁a": -4.0, "ab": -4.0, "▁ab": -9.0}
     assert token_counts.count_tokens(["▁a", "▁ab", "▁abab"], scores) == [1, 2, 3]
-    counts = {r.doc_id: r for r in token_counts.token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).collect()}
-    assert counts[3].n_tokens == 0 and counts[6].n_words == 2 and counts[0].n_tokens == counts[1].n_tokens
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = {r.doc_id: r for r in token_counts.token_counts(docs, vocabulary).collect()}
+    assert counts[3].n_tokens == 0 and counts[6].n_words == 2 and counts[0].n_words == counts[1].n_words
+    scores = token_counts.zipf_scores(vocabulary)
+    for r in docs.where("text is not null").collect():
+        words = sorted(token_counts.WORD_START + word for word in re.split(r"[ \t-\r]+", r.text) if word)
+        assert counts[r.doc_id].n_tokens == sum(token_counts.count_tokens(words, scores)), r.doc_id
+    assert counts[0].n_tokens != counts[1].n_tokens
+
+
+def test_token_counts_keep_case(spark):
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    texts = ["permission is hereby granted", "PERMISSION IS HEREBY GRANTED"]
+    found = {r.doc_id: r.n_tokens for r in token_counts.token_counts(rows(spark, texts), vocabulary).collect()}
+    assert found == {0: 5, 1: 10}
 
 
 def test_archive_audit(spark):
