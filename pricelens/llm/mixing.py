@@ -20,6 +20,12 @@ def domain_of(text: Column) -> Column:
     return F.when(size < 1000, "short").when(size < 8000, "article").otherwise("long")
 
 
+def _leaf_columns() -> list[Column]:
+    """Domain, lang and source of a document, none of them null."""
+    return [F.coalesce(domain_of(F.col("text")), F.lit("short")).alias("domain"),
+            *(F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(c) for c in LEVELS[1:])]
+
+
 def _filled(children: DataFrame, parent: list[str]) -> DataFrame:
     """Split each parent's budget among its children by weight; none gets more than its capacity.
 
@@ -65,10 +71,8 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, total: float
     documents stand in a seeded order that is new in each epoch. It gives whole epochs and then
     the documents that start within what is left of its budget.
     """
-    unknown = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("unknown")).alias(c)
     size = F.coalesce(F.octet_length("text"), F.lit(0))
-    rows = stored(docs.select("doc_id", F.coalesce(domain_of(F.col("text")), F.lit("short")).alias("domain"),
-                              unknown("lang"), unknown("source"), (F.floor(size / 4) + 1).alias("tokens")))
+    rows = stored(docs.select("doc_id", *_leaf_columns(), (F.floor(size / 4) + 1).alias("tokens")))
     leaves = rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
     weight = F.pow("tokens", F.lit(TEMPERATURE))
     if targets is not None:
@@ -86,10 +90,16 @@ def mix_sources(docs: DataFrame, targets: DataFrame | None = None, total: float
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix, each as often as it is used."""
-    used = mix_sources(docs).where("epochs > 0").select("doc_id", "epochs").distinct()
-    return (docs.join(stored(used), "doc_id").withColumn("epoch", F.explode(F.sequence(F.lit(1), "epochs")))
-            .select(*docs.columns))
+    """The documents of the mix, each as often as it is used.
+
+    Documents of one leaf that have the same doc_id, or none, cannot be told apart: all are used as
+    often as the one used most.
+    """
+    used = mix_sources(docs).groupBy("doc_id", *LEVELS).agg(F.max("epochs").alias("_epochs")).where("_epochs > 0")
+    used = stored(used.select(F.col("doc_id").alias("_id"), F.concat_ws("\x01", *LEVELS).alias("_used_leaf"), "_epochs"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_leaf") == F.col("_used_leaf"))
+    return (docs.withColumn("_leaf", F.concat_ws("\x01", *_leaf_columns())).join(used, same)
+            .withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_epochs"))).select(*docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
