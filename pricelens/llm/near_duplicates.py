@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
 from pricelens.llm.partenum import (
-    PARITY_BITS, overlap, parity_sketch, signatures, spare_signatures,
+    PARITY_BITS, overlap, parity_sketch, signatures, skipped_signatures,
 )
 from pricelens.llm.storage import stored
 from pricelens.llm.words import chunks, mixed, shingle_sets, split_words
@@ -47,7 +47,7 @@ def _summaries(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Itera
             ids.append(_set_id(items) if len(items) else None)
             sizes.append(len(items))
             sketches.append(parity_sketch(items) if len(items) else None)
-            spare.append(spare_signatures(len(items), similarity) - signatures(items, similarity)[1] if len(items) else 0)
+            spare.append(skipped_signatures(len(items), signatures(items, similarity)[1], similarity) if len(items) else 0)
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
              pa.array(sketches, pa.list_(pa.int64())), pa.array(spare, pa.int64())],

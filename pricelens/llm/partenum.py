@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 import numpy as np
@@ -28,6 +29,15 @@ def spare_signatures(size: int, similarity: Fraction) -> int:
     return 3 + most_differences(size, similarity) // 8
 
 
+def skipped_signatures(size: int, missing: int, similarity: Fraction) -> int:
+    """How many common signatures a set may skip and still keep one that it shares with each similar set.
+
+    Two sets are only sure to share one more than the smaller one's spare signatures, so the smallest
+    set that can be similar counts. `missing` is what `signatures` could not give.
+    """
+    return min(spare_signatures(math.ceil(size * similarity), similarity), spare_signatures(size, similarity) - missing)
+
+
 def _band(size: int) -> int:
     """Upper end of the size band, a power of two."""
     return 1 << max(3, (size - 1).bit_length())

@@ -2,12 +2,15 @@
 
 import os
 import re
+from fractions import Fraction
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from pricelens.llm import (
-    archives, exact_duplicates, language, line_duplicates, mixing, near_duplicates, packing, quality, token_counts, vector_search,
+    archives, exact_duplicates, language, line_duplicates, mixing, near_duplicates, packing, partenum, quality, token_counts,
+    vector_search,
 )
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, html string, removed_lines string"
@@ -43,6 +46,15 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
 
 
+def test_sets_skip_no_more_signatures_than_similar_smaller_ones_can_spare():
+    texts = [" ".join(f"w{k}" for k in range(size + 4)) for size in range(1, 200)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], names=["doc_id", "text"])
+    for summary in near_duplicates._summaries(iter([batch]), Fraction(4, 5)):
+        for size, spare in zip(summary["n_shingles"].to_pylist(), summary["spare"].to_pylist()):
+            smallest = -(-4 * size // 5)
+            assert spare <= partenum.spare_signatures(smallest, Fraction(4, 5)), size
+
+
 def test_exact_duplicates(docs, none):
     found = {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in exact_duplicates.exact_duplicate_groups(docs).collect()}
     assert found[0] == (1, 2, False) and found[1] == (1, 2, True) and found[3] == (4, 2, False) and found[8] == (8, 1, True)
