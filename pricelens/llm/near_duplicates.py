@@ -32,48 +32,44 @@ def _set_id(items: np.ndarray) -> int:
     return int(mixed(np.array([total]))[0] >> np.uint64(1))
 
 
-def _sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-    texts = batch.column("text")
-    for first, run in chunks(texts):
-        for k, items in enumerate(shingle_sets(split_words(run), WIDTH)):
-            yield first + k, items
+def _runs(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """The batch in runs of rows that hold little text, each with the shingle sets of its texts."""
+    for first, run in chunks(batch.column("text")):
+        yield batch.slice(first, len(run)), shingle_sets(split_words(run), WIDTH)
 
 
 def _summaries(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
     """Per document: its set's name and size, a parity sketch, and how many common signatures it may skip."""
     for batch in batches:
-        ids, sizes, sketches, spare = [], [], [], []
-        for _, items in _sets(batch):
-            ids.append(_set_id(items) if len(items) else None)
-            sizes.append(len(items))
-            sketches.append(parity_sketch(items) if len(items) else None)
-            spare.append(skipped_signatures(len(items), signatures(items, similarity)[1], similarity) if len(items) else 0)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()),
-             pa.array(sketches, pa.list_(pa.int64())), pa.array(spare, pa.int64())],
-            names=["doc_id", "set_id", "n_shingles", "sketch", "spare"])
+        for rows, sets in _runs(batch):
+            ids = [_set_id(items) if len(items) else None for items in sets]
+            sketches = [parity_sketch(items) if len(items) else None for items in sets]
+            spare = [skipped_signatures(len(items), signatures(items, similarity)[1], similarity) if len(items) else 0 for items in sets]
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("doc_id"), pa.array(ids, pa.int64()), pa.array([len(items) for items in sets], pa.int64()),
+                 pa.array(sketches, pa.list_(pa.int64())), pa.array(spare, pa.int64())],
+                names=["doc_id", "set_id", "n_shingles", "sketch", "spare"])
 
 
 def _signature_rows(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
-    """Signatures of each distinct set that the task meets."""
+    """Signatures of each distinct set that the task meets, one batch per run of texts."""
     seen: set[int] = set()
     for batch in batches:
-        keys, names = [], []
-        for _, items in _sets(batch):
-            if len(items) and (name := _set_id(items)) not in seen:
-                seen.add(name)
-                keys.append(signatures(items, similarity)[0].view(np.int64))
-                names.append(np.full(len(keys[-1]), name, np.int64))
-        if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(names))],
-                                             names=["signature", "set_id"])
+        for _, sets in _runs(batch):
+            fresh = {name: items for items in sets if len(items) and (name := _set_id(items)) not in seen}
+            seen.update(fresh)
+            keys = [signatures(items, similarity)[0].view(np.int64) for items in fresh.values()]
+            if keys:
+                names = np.repeat(np.fromiter(fresh, np.int64, len(fresh)), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(names)], names=["signature", "set_id"])
 
 
 def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sets = [items for _, items in _sets(batch) if len(items)]
-        yield pa.RecordBatch.from_arrays([pa.array([_set_id(items) for items in sets], pa.int64()),
-                                          pa.array([items.tobytes() for items in sets], pa.binary())], names=["set_id", "items"])
+        for _, sets in _runs(batch):
+            sets = [items for items in sets if len(items)]
+            yield pa.RecordBatch.from_arrays([pa.array([_set_id(items) for items in sets], pa.int64()),
+                                              pa.array([items.tobytes() for items in sets], pa.binary())], names=["set_id", "items"])
 
 
 def _item_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

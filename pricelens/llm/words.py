@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are worked on in runs of about this many bytes, which bounds a task's memory.
-CHUNK_BYTES = 1_500_000
+CHUNK_BYTES = 1_000_000
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _IS_WORD = ~np.isin(_BYTES, [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
