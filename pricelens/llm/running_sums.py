@@ -29,3 +29,18 @@ def with_sum_before(rows: DataFrame, group: str, position: str, tie: list[str],
     inner = Window.partitionBy(group, "_range").orderBy(position, *tie).rowsBetween(Window.unboundedPreceding, -1)
     return (cut.withColumn("_within", F.coalesce(F.sum(value).over(inner), F.lit(0))).join(totals, [group, "_range"])
             .withColumn(name, F.col("_before") + F.col("_within")).drop("_range", "_before", "_within"))
+
+
+def with_position(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
+    """Add each row's position, from 0, in the given order of the whole table; equal rows stand in any order.
+
+    Rows are dealt to tasks by ranges of the order and numbered there. Only the number of rows in each
+    task's range is added up in one place.
+    """
+    placed = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
+    part = F.shiftright("_at", 33)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_n"))
+    offsets = stored(sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))).drop("_part", "_before", "_at"))

@@ -55,15 +55,15 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0][:size], _powers[1]
 
 
-def chunks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Runs of rows holding about CHUNK_BYTES of text each, with the first row's position."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of rows holding about `size` bytes of text each, with the first row's position."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")
     at = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(at, at[first] + CHUNK_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(at, at[first] + size, "right")) - 1)
         yield first, texts.slice(first, last - first)
         first = last
 
