@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.checksums import joined_checksum
 from pricelens.llm.running_sums import with_position
+from pricelens.llm.storage import stored
 from pricelens.llm.words import chunks
 from pricelens.llm.xxhash_spans import equal_spans, hash_spans
 from pricelens.sources.tables import read_table
@@ -183,7 +184,7 @@ def resample(docs: DataFrame, target: DataFrame, seed: int = 42) -> DataFrame:
     named = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     h = F.conv(F.substring(F.sha2(named, 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(F.lit(-1000.0) * F.log(-F.log((h + 0.5) / F.lit(4294967296.0))))
-    scored = weighed.withColumn("score", F.col("weight") + noise).withColumn("_short", F.col("n_words") < LEAST_WORDS)
+    scored = stored(weighed.withColumn("score", F.col("weight") + noise).withColumn("_short", F.col("n_words") < LEAST_WORDS))
     placed = with_position(scored, ["_short", F.desc("score"), "doc_id"], "_place")
     drawn = placed.where("not _short").count() * DRAWN // 100
     return placed.select("doc_id", "n_words", "n_features", "weight", "score",

@@ -35,7 +35,7 @@ def with_position(rows: DataFrame, order: list[Column | str], name: str) -> Data
     """Add each row's position, from 0, in the given order of the whole table; equal rows stand in any order.
 
     Rows are dealt to tasks by ranges of the order and numbered there. Only the number of rows in each
-    task's range is added up in one place.
+    task's range is added up in one place. `rows` is read twice and should be a stored table.
     """
     placed = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id()))
     part = F.shiftright("_at", 33)
