@@ -20,7 +20,7 @@ LENGTH, ANCHOR = 20, 8
 #: About how many stretches of text one index holds; each has up to 32 words.
 INDEXED = 20_000
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-_STRETCH = "anchor long, content long, doc_id long, start int, n int"
+_STRETCH = "anchor long, content long, doc_id long, start int, n int, copy boolean"
 
 
 def _runs_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +56,17 @@ def _stretches(words: Words) -> tuple[np.ndarray, ...]:
     return short[anchor[starts]], content, a, n
 
 
+def _later_copies(anchor: np.ndarray, content: np.ndarray, doc_id: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which stretches equal another one here that stands earlier."""
+    order = np.lexsort((start, doc_id, content, anchor))
+    new = np.ones(len(order), bool)
+    new[1:] = (anchor[order[1:]] != anchor[order[:-1]]) | (content[order[1:]] != content[order[:-1]])
+    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    found = np.zeros(len(order), bool)
+    found[order] = (doc_id[order] != doc_id[first]) | (start[order] != start[first])
+    return found
+
+
 def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, run in chunks(batch.column("text")):
@@ -63,9 +74,11 @@ def _stretch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             anchor, content, first, n = _stretches(words)
             text = words.text[first]
             start = first - (np.cumsum(words.count) - words.count)[text]
+            doc_id = batch.column("doc_id").take(pa.array(text + at))
+            copy = _later_copies(anchor, content, doc_id.fill_null(-(1 << 63)).to_numpy(), start)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), batch.column("doc_id").take(pa.array(text + at)),
-                 pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))], names=["anchor", "content", "doc_id", "start", "n"])
+                [pa.array(anchor.view(np.int64)), pa.array(content.view(np.int64)), doc_id, pa.array(start.astype(np.int32)),
+                 pa.array(n.astype(np.int32)), pa.array(copy)], names=["anchor", "content", "doc_id", "start", "n", "copy"])
 
 
 def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +103,10 @@ def _searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parts = [batch for batch in batches if len(batch)]
     if not parts:
         return
-    rows = pa.Table.from_batches(parts).combine_chunks()
+    rows = pa.Table.from_batches(parts)
+    doc_id, start = (rows.column(c).fill_null(low).to_numpy() for c, low in (("doc_id", -(1 << 63)), ("start", -1)))
+    once = np.concatenate(([True], (doc_id[1:] != doc_id[:-1]) | (start[1:] != start[:-1])))
+    rows = rows.filter(pa.array(once)).combine_chunks()
     n, held = rows.column("n").to_numpy().astype(np.int64), rows.column("words")
     sizes = n + LENGTH
     ends = np.cumsum(sizes)
@@ -142,18 +158,21 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     every = Window.partitionBy("anchor").orderBy("content", "doc_id", "start")
     same = Window.partitionBy("anchor", "content").orderBy("doc_id", "start")
     place = F.struct("doc_id", "start")
-    found = stored(docs.mapInArrow(_stretch_rows, _STRETCH)
+    # Copies within a run of texts are known by now; leaving them out keeps large groups of copies small.
+    stretches = stored(docs.mapInArrow(_stretch_rows, _STRETCH))
+    found = stored(stretches.where("not copy").drop("copy")
                    .select("*", F.lag("n").over(every).alias("_before"), F.lead("n").over(every).alias("_after"),
                            (~F.first(place).over(same).eqNullSafe(place)).alias("copy"))
-                   .where("_before is not null or _after is not null").drop("_before", "_after", "content"))
-    first = found.where("not copy").distinct()
-    lists = first.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("stretches"))
-    texts = docs.dropDuplicates(["doc_id"]).join(lists.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    held = texts.select("doc_id", "text", "stretches").mapInArrow(_word_rows, "anchor long, doc_id long, start int, n int, words binary")
+                   .where("_before is not null or _after is not null").select("anchor", "doc_id", "start", "n", "copy"))
+    first = found.where("not copy")
+    lists = first.groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set(F.struct("anchor", "start", "n")).alias("stretches"))
+    held = docs.join(lists, F.col("doc_id").eqNullSafe(F.col("_id"))).select("doc_id", "text", "stretches").mapInArrow(
+        _word_rows, "anchor long, doc_id long, start int, n int, words binary")
     shards = first.count() // INDEXED + 1
     searched = held.repartition(shards, "anchor").sortWithinPartitions("doc_id", "start").mapInArrow(
         _searched, "doc_id long, start int, bits long").where("bits > 0")
-    whole = found.where("copy").select("doc_id", "start", F.expr("shiftleft(1L, n) - 1").alias("bits"))
+    copies = found.where("copy").select("doc_id", "start", "n").union(stretches.where("copy").select("doc_id", "start", "n"))
+    whole = copies.select("doc_id", "start", F.expr("shiftleft(1L, n) - 1").alias("bits"))
     repeats = stored(searched.unionByName(whole).groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_list(F.struct("start", "bits")).alias("repeats")))
     return docs.join(repeats, F.col("doc_id").eqNullSafe(F.col("_id")), "left").select("doc_id", "text", "repeats").mapInArrow(
