@@ -32,11 +32,13 @@ class ProcedureScope:
         return self.exact_codes + self.drg_codes
 
     def code_prefilter(self, text: Column) -> Column:
-        """Cheap test on raw record text: only items that mention a scope code can match."""
+        """Cheap test on raw record text: only items that mention a scope code can match; without codes, all can."""
         return F.coalesce(text.rlike("|".join(self.all_codes)), F.lit(False))
 
 
 DEFAULT_SCOPE = ProcedureScope()
+#: Every item, whatever its codes.
+ALL_PROCEDURES = ProcedureScope(exact_codes=(), drg_codes=())
 
 
 def clean_code(c: Column) -> Column:

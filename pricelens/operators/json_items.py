@@ -3,24 +3,33 @@
 JSON text cannot hold a raw line break inside a string, so every physical line starts
 outside any string. Each line's change in nesting depth (brackets outside strings) is
 therefore known on its own, and the depth before each line is a two-level prefix sum
-(``running_sum``). Elements of the top-level ``standard_charge_information`` array are
-the values that start at depth 2 between the line that opens that array and the line
-that closes it; an element may span several lines, which are then grouped. The
-document's metadata (everything outside the array, a few lines) forms a small
-"skeleton" document that gives the top-level keys and the stated version, and decides,
-with the element checks, whether the document parses at all.
+(``running_sum``). With it, every line is cut at the structural places of the document:
+the brackets that open and close the values of its top-level keys, and the commas between
+the elements of those values. Pieces are numbered through the file and put together
+where they run over several lines, so that line breaks may stand anywhere.
+
+Pieces outside all values are the document's outline (a few keys). It tells which value is
+``standard_charge_information``, gives the top-level keys and the stated version, and decides, with the
+element checks, whether the document parses at all.
 
 A JSON-lines file holds one item per non-blank line; its index is the line number.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.operators.csv_records import running_sum
 
-SCI_OPEN_RE = r'"standard_charge_information"\s*:\s*\['
+_CHARGES_OPEN_RE = r'(?s)"standard_charge_information"\s*:\s*\[\s*\z'
+_PIECES = "file_id long, at long, begins int, outer boolean, whole boolean, text string"
+#: Places within a line; a line number times this, plus a place, orders the pieces of a file.
+_PLACES = 1 << 31
 _STRING_RE = r'"(?:[^"\\]++|\\.)*+"'
 _SCALAR_RE = r'^(null|true|false|-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|"(?:[^"\\]++|\\.)*+")$'
 
@@ -32,8 +41,8 @@ def depth_delta(text: Column) -> Column:
     return (opens - closes).cast("long")
 
 
-def _clean_element(text: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(text, r"(?U)^\s+|\s+$", ""), r",$", "")
+def _stripped(text: Column) -> Column:
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def is_json_value(text: Column) -> Column:
@@ -48,124 +57,125 @@ def line_depths(lines: DataFrame) -> DataFrame:
         "depth_after", F.col("depth_before") + F.col("_dd")).drop("_dd")
 
 
-def document_facts(depths: DataFrame) -> DataFrame:
-    """Per JSON document: the lines that open and close the charge array, and its skeleton text.
+def _cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut lines where a value of a top-level key opens or closes and at the commas between its elements.
 
-    Only lines outside the array (the document's metadata) are gathered, and only for files that are
-    nested like one document: web pages and JSON lines under a ``.json`` name are never gathered.
-    A document without the array, or with all of it on one line (``inline``), is its own skeleton.
+    Opening brackets end an outer piece, closing ones begin the next; commas between elements belong to none.
+    ``begins`` is 1 for a piece that does not go on from the line before, and ``whole`` tells
+    that a piece holds a complete element.
     """
-    opens = F.col("text").rlike(SCI_OPEN_RE) & (F.col("depth_before") <= 1)
-    shape = depths.groupBy("file_id").agg(
-        F.min(F.when(opens, F.struct("line_no", "depth_after"))).alias("_open"),
-        F.max_by("depth_after", "line_no").alias("final_depth"),
-        F.min("depth_before").alias("min_depth"),
-        F.count_if((F.col("depth_before") == 0) & F.col("text").rlike(r"\S")).alias("_roots"))
-    nested = shape.where("_roots = 1 and final_depth = 0 and min_depth >= 0").select("file_id")
-    outer = depths.where((F.col("depth_before") <= 1) | (F.col("depth_after") <= 1)).join(nested, "file_id").groupBy(
-        "file_id").agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("outer_lines"))
-    facts = shape.join(outer, "file_id", "left").select(
-        "file_id", F.col("_open.line_no").alias("open_line"), "final_depth", "min_depth", "outer_lines",
-        F.coalesce(F.col("_open.depth_after") <= 1, F.lit(False)).alias("inline"))
-    facts = facts.withColumn("close_line", F.when(~F.col("inline"), F.array_min(F.transform(
-        F.filter("outer_lines", lambda x: x["line_no"] > F.col("open_line")), lambda x: x["line_no"]))))
-    facts = facts.withColumn("open_text", F.try_element_at(
-        F.filter("outer_lines", lambda x: x["line_no"] == F.col("open_line")), F.lit(1))["text"]).withColumn(
-        "close_text", F.try_element_at(F.filter("outer_lines", lambda x: x["line_no"] == F.col("close_line")), F.lit(1))["text"])
-
-    def text_of(pred):
-        return F.array_join(F.transform(F.filter("outer_lines", pred), lambda x: x["text"]), "\n")
-
-    head = F.concat_ws("\n", text_of(lambda x: x["line_no"] < F.col("open_line")),
-                       F.regexp_extract("open_text", r'^(.*?"standard_charge_information"\s*:\s*\[)', 1))
-    bare_close = F.regexp_replace("close_text", r"(?U)^\s+", "").startswith("]")
-    closing = F.when(bare_close, F.regexp_extract("close_text", r"^[^\]]*(\].*)$", 1)).otherwise(
-        F.concat(F.lit("]"), F.substring_index("close_text", "]", -1)))
-    tail = F.concat_ws("\n", closing, text_of(lambda x: x["line_no"] > F.col("close_line")))
-    skeleton = F.when(F.col("open_line").isNull() | F.col("inline"), text_of(lambda x: F.lit(True))).when(
-        F.col("close_line").isNotNull(), F.concat(head, tail))
-    return facts.select("file_id", "open_line", "close_line", "final_depth", "min_depth", "inline",
-                        F.coalesce(bare_close, F.lit(True)).alias("close_bare"), skeleton.alias("skeleton"))
-
-
-def _inline_elements(depths: DataFrame, facts: DataFrame) -> DataFrame:
-    """Elements of arrays that open and close on one line."""
-    line = depths.join(facts.where("inline").select("file_id", F.col("open_line").alias("line_no")), ["file_id", "line_no"])
-    whole = F.concat(F.when(F.col("depth_before") == 1, "{").otherwise(""), F.when(
-        F.col("depth_after") == 1, F.concat(_clean_element(F.col("text")), F.lit("}"))).otherwise(F.col("text")))
-    array = F.from_json(whole, "standard_charge_information array<string>")["standard_charge_information"]
-    return line.select("file_id", F.posexplode(array).alias("item_ref", "item_text")).select(
-        "file_id", F.col("item_ref").cast("long").alias("item_ref"), F.coalesce("item_text", F.lit("null")).alias("item_text"))
-
-
-def document_elements(depths: DataFrame, facts: DataFrame) -> DataFrame:
-    """Elements of each document's charge array: ``file_id, item_ref, item_text``.
-
-    An element may start on the line that opens the array, share a line with others, or start on
-    the line that ends the one before it (``}, {``); such a line counts as two.
+    for batch in batches:
+        text = batch.column("text").cast(pa.large_string()).fill_null("")
+        line_at = np.frombuffer(text.buffers()[1], np.int64)[text.offset : text.offset + len(text) + 1]
+        data = np.frombuffer(text.buffers()[2] or b"", np.uint8)[line_at[0] : line_at[-1]]
+        line_at = line_at - line_at[0]
+        place = np.arange(len(data))
+        quote = data == ord('"')
+        if (slash := data == ord("\\")).any():
+            # A quote behind an odd number of backslashes belongs to its string.
+            other = np.maximum.accumulate(np.where(slash, -1, place))
+            quote[1:] &= (place[:-1] - other[:-1]) % 2 == 0
+        def before(counts: np.ndarray) -> np.ndarray:
+            """For each character, the sum over those before it in its line."""
+            total = np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+            return total[:-1] - np.repeat(total[line_at[:-1]], np.diff(line_at))
+        free = before(quote) % 2 == 0
+        turn = np.where(free, np.isin(data, list(b"[{")).astype(np.int8) - np.isin(data, list(b"]}")), 0)
+        depth = before(turn) + np.repeat(batch.column("depth_before").to_numpy(), np.diff(line_at))
+        opens, closes = (turn > 0) & (depth == 1), (turn < 0) & (depth == 2)
+        commas = free & (data == ord(",")) & (depth == 2)
+        cut = np.flatnonzero(opens | closes | commas)
+        # Pieces in order: one from each line's start, one from each cut on.
+        line = np.concatenate((np.arange(len(text)), np.searchsorted(line_at, cut, "right") - 1))
+        order = np.lexsort((np.concatenate((np.full(len(text), -1), cut)), line))
+        line, begins = line[order], (order >= len(text)).astype(np.int32)
+        kept = np.concatenate(([0], np.cumsum(~commas)))
+        start = kept[np.concatenate((line_at[:-1], cut + (opens | commas)[cut]))[order]]
+        borders = np.append(start, kept[-1])
+        first_depth = batch.column("depth_before").to_numpy()
+        outer = np.concatenate((first_depth <= 1, closes[cut]))[order]
+        start_depth = np.concatenate((first_depth, np.full(len(cut), 2)))[order]
+        ends_line = np.append(line[1:] != line[:-1], True) if len(line) else np.zeros(0, bool)
+        after = np.where(ends_line, batch.column("depth_after").to_numpy()[line], 2)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(line), [None, pa.py_buffer(borders.astype(np.int64)), pa.py_buffer(data[~commas])])
+        at = batch.column("line_no").to_numpy()[line] * _PLACES + np.arange(len(line)) - np.searchsorted(line, line)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("file_id").take(pa.array(line)), pa.array(at), pa.array(begins), pa.array(outer),
+             pa.array(~outer & (start_depth == 2) & (after == 2)), pieces.cast(pa.string())],
+            names=["file_id", "at", "begins", "outer", "whole", "text"])
+
+
+def document_shapes(depths: DataFrame) -> DataFrame:
+    """Per JSON file, whether it is nested like one document; web pages and JSON lines under a ``.json`` name are not."""
+    return depths.groupBy("file_id").agg(
+        ((F.max_by("depth_after", "line_no") == 0) & (F.min("depth_before") >= 0)
+         & (F.count_if((F.col("depth_before") == 0) & F.col("text").rlike(r"\S")) == 1)).alias("nested"))
+
+
+def document_pieces(depths: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The documents cut at structural places: ``file_id, piece, at, outer, whole, text``, blank texts left out.
+
+    ``piece`` numbers the pieces of a file; one that runs over several lines has several rows.
     """
-    bounds = facts.where("not inline").select("file_id", "open_line", "close_line", "close_bare")
-    body = depths.join(bounds, "file_id").where(
-        (F.col("line_no") == F.col("open_line"))
-        | ((F.col("line_no") > F.col("open_line")) & (F.col("depth_before") >= 2)
-           & ((F.col("line_no") < F.col("close_line"))
-              | ((F.col("line_no") == F.col("close_line")) & ~F.col("close_bare")))))
-    first, last = F.col("line_no") == F.col("open_line"), F.col("line_no") == F.col("close_line")
-    body = body.withColumn("text", F.when(first, F.regexp_replace("text", r'^.*?"standard_charge_information"\s*:\s*\[', ""))
-                           .when(last, F.regexp_replace("text", r"\][^\]]*$", "")).otherwise(F.col("text")))
-    body = body.withColumn("depth_before", F.when(first, 2).otherwise(F.col("depth_before")))
-
-    def part(half, text, before, after):
-        return F.struct((F.col("line_no") * 2 + half).alias("at"), text.alias("text"),
-                        before.cast("long").alias("before"), after.cast("long").alias("after"))
-
-    turn = (F.col("depth_before") == 3) & F.col("text").rlike(r"^\s*\}\s*,\s*\{")
-    parts = F.when(turn, F.array(
-        part(0, F.lit("}"), F.lit(3), F.lit(2)),
-        part(1, F.regexp_replace("text", r"^\s*\}\s*,", ""), F.lit(2), F.col("depth_after")))).otherwise(
-        F.array(part(0, F.col("text"), F.col("depth_before"), F.col("depth_after"))))
-    body = body.select("file_id", last.alias("_last"), F.inline(parts))
-
-    starts = (F.col("before") == 2) & (F.regexp_replace("text", r"(?U)\s", "") != "")
-    complete = starts & ((F.col("after") <= 2) | F.col("_last"))
-    several = F.when(complete & F.col("text").rlike(r"\}\s*,\s*\{"), F.from_json(
-        F.concat(F.lit("["), _clean_element(F.col("text")), F.lit("]")), "array<string>"))
-    body = body.withColumn("_complete", complete).withColumn("_several", several).withColumn(
-        "_several", F.when(F.size("_several") > 1, F.col("_several"))).withColumn(
-        "_start", F.when(starts, F.when(F.col("_several").isNotNull(), F.size("_several")).otherwise(1)).otherwise(0).cast("long"))
-    body = running_sum(body, "file_id", "at", "_start", "_before")
-    one = body.where("_complete").select("file_id", "_before", F.posexplode(
-        F.coalesce("_several", F.array(_clean_element(F.col("text"))))).alias("_k", "item_text")).select(
-        "file_id", (F.col("_before") + F.col("_k")).alias("item_ref"), "item_text")
-    many = body.where(~F.col("_complete")).withColumn("item_ref", F.col("_before") + F.col("_start") - 1).where(
-        "item_ref >= 0").groupBy("file_id", "item_ref").agg(
-        F.array_sort(F.collect_list(F.struct("at", "text"))).alias("_p")).select(
-        "file_id", "item_ref", _clean_element(F.array_join(F.transform("_p", lambda p: p["text"]), "\n")).alias(
-            "item_text")).where("item_text <> ''")
-    return one.unionByName(many).unionByName(_inline_elements(depths, facts))
-
-
-def document_status(facts: DataFrame, elements: DataFrame) -> DataFrame:
+    lines = depths.join(shapes.where("nested").select("file_id"), "file_id", "left_semi")
+    cut = lines.select("file_id", "line_no", "text", "depth_before", "depth_after").mapInArrow(_cut_lines, _PIECES)
+    cut = running_sum(cut, "file_id", "at", "begins", "_before", block=_PLACES << 16)
+    return cut.where(F.col("text").rlike(r"\S")).select(
+        "file_id", (F.col("_before") + F.col("begins")).alias("piece"), "at", "outer", "whole", "text")
+
+
+def _put_together(pieces: DataFrame) -> DataFrame:
+    parts = pieces.groupBy("file_id", "piece").agg(F.array_sort(F.collect_list(F.struct("at", "text"))).alias("_parts"))
+    return parts.select("file_id", "piece", F.array_join(F.transform("_parts", lambda p: p["text"]), "\n").alias("text"))
+
+
+def document_outlines(pieces: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Per JSON file: the pieces between which its charge items stand, and its text without the insides of its values."""
+    outer = _put_together(pieces.where("outer")).groupBy("file_id").agg(
+        F.array_sort(F.collect_list(F.struct("piece", "text"))).alias("_outer"))
+    opening = F.try_element_at(F.filter("_outer", lambda p: p["text"].rlike(_CHARGES_OPEN_RE)), F.lit(1))["piece"]
+    found = outer.withColumn("open_piece", opening)
+    closing = F.array_min(F.transform(F.filter("_outer", lambda p: p["piece"] > F.col("open_piece")), lambda p: p["piece"]))
+    return shapes.select("file_id").join(found.select(
+        "file_id", "open_piece", closing.alias("close_piece"),
+        F.array_join(F.transform("_outer", lambda p: p["text"]), "\n").alias("outline")), "file_id", "left")
+
+
+def document_elements(pieces: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Elements of each document's charge array: ``file_id, item_ref, item_text``."""
+    bounds = outlines.where("open_piece is not null").select("file_id", "open_piece", "close_piece")
+    inner = pieces.where("not outer").join(bounds, "file_id").where("piece > open_piece and piece < close_piece")
+    inner = inner.withColumn("piece", F.col("piece") - F.col("open_piece") - 1)
+    parts = inner.where("whole").select("file_id", "piece", "text").unionByName(_put_together(inner.where("not whole")))
+    return parts.select("file_id", F.col("piece").alias("item_ref"), _stripped(F.col("text")).alias("item_text"))
+
+
+def document_status(outlines: DataFrame, elements: DataFrame) -> DataFrame:
     """Per document: whether it parses, its top-level keys, stated version and first element."""
-    el_ok = elements.groupBy("file_id").agg(
-        F.bool_and(is_json_value(F.col("item_text"))).alias("_els_ok"),
-        F.min_by("item_text", "item_ref").alias("first_item_text"))
-    docs = facts.join(el_ok, "file_id", "left")
-    keys = F.json_object_keys("skeleton")
-    found = F.col("open_line").isNotNull() | ~F.array_contains(keys, "standard_charge_information")
-    ok = (F.coalesce(found, F.lit(False)) & (F.col("final_depth") == 0) & (F.col("min_depth") >= 0)
-          & keys.isNotNull() & F.coalesce(F.col("_els_ok"), F.lit(True)))
+    sound = elements.groupBy("file_id").agg(
+        # Two values without a comma between them share a number; two commas in a row leave one out.
+        (F.bool_and(is_json_value(F.col("item_text"))) & (F.count("*") == F.max("item_ref") + 1)
+         & (F.sum("item_ref") * 2 == F.count("*") * F.max("item_ref"))).alias("_sound"),
+        F.max("item_ref").alias("_last"), F.min_by("item_text", "item_ref").alias("first_item_text"))
+    docs = outlines.join(sound, "file_id", "left")
+    keys = F.json_object_keys("outline")
+    found = F.col("open_piece").isNotNull() | ~F.array_contains(keys, "standard_charge_information")
+    # As many commas as elements means that the last one has nothing behind it.
+    tight = F.col("open_piece").isNull() | (F.col("close_piece") - F.col("open_piece") - 2 == F.coalesce("_last", F.lit(0)))
+    ok = F.coalesce(found & keys.isNotNull() & F.coalesce("_sound", F.lit(True)) & tight, F.lit(False))
     return docs.select("file_id", ok.alias("doc_ok"), F.when(ok, keys).alias("top_keys"),
-                       F.when(ok, F.get_json_object("skeleton", "$.version")).alias("version_raw"),
+                       F.when(ok, F.get_json_object("outline", "$.version")).alias("version_raw"),
                        F.when(ok, F.col("first_item_text")).alias("first_item_text"))
 
 
 def json_documents(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Elements of the documents that parse, and the per-document status (see the steps above)."""
     depths = line_depths(lines)
-    facts = document_facts(depths)
-    elements = document_elements(depths, facts)
-    docs = document_status(facts, elements)
+    shapes = document_shapes(depths)
+    pieces = document_pieces(depths, shapes)
+    outlines = document_outlines(pieces, shapes)
+    elements = document_elements(pieces, outlines)
+    docs = document_status(outlines, elements)
     return elements.join(docs.where("doc_ok").select("file_id"), "file_id", "left_semi"), docs
 
 

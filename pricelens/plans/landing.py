@@ -155,10 +155,12 @@ class Landing:
     @cached_property
     def json_parts(self):
         """(elements of documents that parse, per-document status) of every JSON file."""
-        depths = self._keep(js.line_depths(self._json_lines("json")), "json_depths")
-        facts = self._keep(js.document_facts(depths), "json_facts")
-        elements = self._keep(js.document_elements(depths, facts), "json_all_elements")
-        docs = self._keep(js.document_status(facts, elements), "json_docs")
+        depths = js.line_depths(self._json_lines("json"))
+        shapes = self._keep(js.document_shapes(depths), "json_shapes")
+        pieces = self._keep(js.document_pieces(depths, shapes), "json_pieces")
+        outlines = self._keep(js.document_outlines(pieces, shapes), "json_outlines")
+        elements = js.document_elements(pieces, outlines)
+        docs = self._keep(js.document_status(outlines, elements), "json_docs")
         return elements.join(docs.where("doc_ok").select("file_id"), "file_id", "left_semi"), docs
 
     @cached_property

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from pricelens.operators import artifacts as art
 from pricelens.plans import refresh as rfp
-from pricelens.schemas import CANONICAL_COLUMNS
+from pricelens.schemas import CANONICAL_COLUMNS, CANONICAL_DDL
 from pricelens.session import new_output_dir
 from pricelens.sinks import snapshots
 from pricelens.sources import landed
@@ -174,4 +174,6 @@ def stream_rate_refresh(spark: SparkSession, folder: str, state_dir: str | None
 
     run_stream(table_stream(spark, source or table_path(folder, "mrf_files"), max_files_per_trigger), handle, ckpt,
                f"rate_refresh_{os.path.basename(base)}")
-    return snapshots.read_latest(spark, rates_root).select(*CANONICAL_COLUMNS)
+    # Until a file with charges lands, the table is empty and has no columns of its own.
+    rates = snapshots.read_latest(spark, rates_root, schema=CANONICAL_DDL)
+    return spark.createDataFrame([], CANONICAL_DDL) if rates is None else rates.select(*CANONICAL_COLUMNS)

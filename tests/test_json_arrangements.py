@@ -17,8 +17,14 @@ FORMS = {
     5: "\n".join([HEAD, '"standard_charge_information": [', ", ".join(PLAIN[:3]) + ",", ", ".join(PLAIN[3:]), "],", '"footer": {"n": 1}}']),
     6: HEAD + '\n"standard_charge_information": [{\n' + "\n}, {\n".join(t[1:-1] for t in PLAIN) + '\n}],\n"footer": {"n": 1}}',
     7: HEAD + '\n"standard_charge_information": [' + ", ".join(PLAIN) + '],\n"footer": {"n": 1}}',
+    8: HEAD + '\n"standard_charge_information":\n[\n' + "\n,\n".join(PLAIN) + '\n]\n,"footer": {"n": 1}}',
+    9: HEAD + '\n"standard_charge_information"\n: [' + "\n, ".join(PLAIN) + '\n], "footer": {"n": 1}}',
+    10: HEAD + '"standard_charge_information": [\n' + PLAIN[0] + ",\n{\n" + "}, {".join(t[1:-1] for t in PLAIN[1:4]) + "}, {\n"
+        + PLAIN[4][1:] + '], "footer": {"n": 1}}',
+    11: json.dumps(DOCUMENT, indent="\t").replace(",\n", "\n,"),
 }
-OTHERS = {20: '{"version": "3.0",\n"other": 1}', 21: "<html>\n<p>{none}</p>\n</html>", 22: "\n".join(PLAIN), 23: json.dumps(DOCUMENT)[:-9]}
+OTHERS = {24: HEAD + '"standard_charge_information": [\n{"a": 1},\n]}',
+          26: HEAD + '"standard_charge_information": [{"a": 1},,{"b": 1}]}', 27: HEAD + '"standard_charge_information": [\n]}', 20: '{"version": "3.0",\n"other": 1}', 21: "<html>\n<p>{none}</p>\n</html>", 22: "\n".join(PLAIN), 23: json.dumps(DOCUMENT)[:-9]}
 
 
 def test_items_do_not_depend_on_line_breaks(spark):
@@ -32,4 +38,4 @@ def test_items_do_not_depend_on_line_breaks(spark):
     status = {r.file_id: r for r in docs.collect()}
     assert all(status[k].doc_ok and status[k].version_raw == "2.2.0" and set(status[k].top_keys) == set(DOCUMENT) for k in FORMS)
     assert status[20].doc_ok and status[20].version_raw == "3.0" and status[20].top_keys == ["version", "other"]
-    assert not any(status[k].doc_ok for k in (21, 22, 23)) and set(found) == set(FORMS)
+    assert not any(status[k].doc_ok for k in (21, 22, 23, 24, 26)) and set(found) == set(FORMS) and status[27].doc_ok
