@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from landing_zone import write_zone
 from pricelens.plans import landing, refresh
 from pricelens.plans.compare import same_rows, spark_rows
 from pricelens.streaming import landing as streams
@@ -55,3 +56,18 @@ def test_rate_refresh_stream_equals_batch_refresh(spark, sf0001, scratch):
     stable = [c for c in CANONICAL_COLUMNS if c != "extracted_at"]
     ok, extra, missing = same_rows(spark_rows(got.select(*stable))[1], spark_rows(want.select(*stable))[1])
     assert ok, (list(extra)[:2], list(missing)[:2])
+
+
+def test_rate_refresh_stream_starts_without_rates(spark, sf0001, scratch):
+    """The files are made up: the first holds no charges in scope, the second, which lands later, holds one."""
+    head = "description,code|1,code|1|type,payer_name,plan_name,standard_charge|negotiated_dollar\n"
+    zone = write_zone(spark, scratch, [("0001", "a_standardcharges.csv", (head + "Scan,70000,CPT,P,Q,5\n").encode()),
+                                       ("0002", "b_standardcharges.csv", (head + "Knee,27447,CPT,P,Q,900\n").encode())])
+    for name in ("medicare_benchmarks", "extract_ledger"):
+        spark.read.parquet(os.path.join(sf0001, f"{name}.parquet")).limit(0).write.parquet(os.path.join(zone, f"{name}.parquet"))
+    files, source, state = spark.read.parquet(os.path.join(zone, "mrf_files.parquet")), os.path.join(scratch, "landed"), os.path.join(scratch, "state")
+    files.where("file_id = 0").write.parquet(source)
+    assert streams.stream_rate_refresh(spark, zone, state_dir=state, source=source).collect() == []
+    files.where("file_id = 1").write.mode("append").parquet(source)
+    found = streams.stream_rate_refresh(spark, zone, state_dir=state, source=source).collect()
+    assert [(r.hospital_key, r.negotiated_amount) for r in found] == [("0002", 900.0)]
