@@ -5,7 +5,7 @@ import pytest
 from pricelens.operators import artifacts, benchmarks as bm_ops, dashboard as dash_ops, discovery as disc_ops
 from pricelens.operators import export_stats, ratio_stats, refresh as refresh_ops
 from pricelens.plans import benchmarks, dashboard, discovery, landing, refresh
-from pricelens.plans.compare import duckdb_rows, same_rows, spark_rows
+from compare import duckdb_rows, same_rows, spark_rows
 from pricelens.sinks import exports
 from pricelens.sources import landed
 

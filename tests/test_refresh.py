@@ -5,7 +5,7 @@ import os
 from pyspark.sql import functions as F
 
 from pricelens.plans import refresh
-from pricelens.plans.compare import same_rows, spark_rows
+from compare import same_rows, spark_rows
 from pricelens.schemas import CANONICAL_COLUMNS
 
 # Columns that differ between runs by design: the run time.

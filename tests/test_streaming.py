@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from landing_zone import write_zone
 from pricelens.plans import landing, refresh
-from pricelens.plans.compare import same_rows, spark_rows
+from compare import same_rows, spark_rows
 from pricelens.streaming import landing as streams
 
 
