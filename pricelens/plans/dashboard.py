@@ -157,7 +157,7 @@ def export_rates_csv(spark, folder, out_dir=None):
 def export_rates_jsonl(spark, folder, out_dir=None):
     """The export as JSON lines, in the same folder as its CSV."""
     out_dir = out_dir or new_output_dir(spark, "export")
-    exports.export_rates_csv(rates(spark, folder), out_dir)
+    exports.export_rates_csv(rates(spark, folder), out_dir).unpersist()
     return exports.export_rates_jsonl(rates(spark, folder), out_dir)
 
 

@@ -3,7 +3,8 @@
 The refreshed state lives in snapshot tables (see ``pricelens.sinks.snapshots``) under
 one state folder per deployment:
 
-- ``rates``: the benchmarked in-scope rate table, partitioned by ``hospital_key``;
+- ``rates``: the benchmarked in-scope rates of the hospitals that each version changed;
+- ``outputs``: the manifest, which names the version that holds each hospital's current rates;
 - ``ledger``: one row per hospital recording what its rates were extracted from;
 - ``artifact_history``: one row per hospital, source URL and content.
 
@@ -25,7 +26,7 @@ from pricelens.operators import refresh as rf
 from pricelens.plans.landing import Landing, run_timestamp
 from pricelens.schemas import CANONICAL_COLUMNS, CANONICAL_DDL
 from pricelens.session import new_output_dir
-from pricelens.sinks import snapshots
+from pricelens.sinks import hospital_versions, snapshots
 from pricelens.sources import landed
 from pricelens.sources.tables import read_table
 
@@ -123,51 +124,55 @@ def refresh_hospitals(spark: SparkSession, folder: str, state_dir: str, force: b
 
     Hospitals are re-extracted when the plan says so; an output exists for a hospital
     when an earlier run of this state folder recorded one (possibly empty: a file with
-    no rates in scope). Their new benchmarked rows replace their old ones; other
-    hospitals' rows are carried over, with their benchmark and ratio from the current Medicare table. A hospital whose selected file cannot be
-    read counts as failed: it keeps its old rows and ledger row and is tried again next
-    run. The rate table and the output list are written first, then the ledger, all as
-    snapshot ``version`` (default: the next one).
+    no rates in scope). Their new benchmarked rows replace their old ones. Other hospitals'
+    files stay as they are, unless the Medicare table changed since they were written: then
+    their rows are joined to it again, so that one table never mixes two Medicare snapshots.
+    A hospital whose selected file cannot be read counts as failed: it keeps its old rows and
+    ledger row and is tried again next run. The rates are written first, then the manifest that
+    names them, then the ledger, all as ``version`` (default: the next one).
     """
     run_ts = run_ts or run_timestamp()
-    rates_root, ledger_root = os.path.join(state_dir, "rates"), os.path.join(state_dir, "ledger")
-    outputs_root = os.path.join(state_dir, "outputs")
-    v = version or snapshots.next_version(spark, rates_root)
-    old_rates = snapshots.read_latest(spark, rates_root, before=v, schema=CANONICAL_DDL)
-    old_outputs = snapshots.read_latest(spark, outputs_root, before=v)
+    rates_root, outputs_root, ledger_root = (os.path.join(state_dir, name) for name in ("rates", "outputs", "ledger"))
+    v = version or max(snapshots.next_version(spark, root) for root in (outputs_root, ledger_root))
+    manifest = snapshots.read_latest(spark, outputs_root, before=v)
+    if manifest is None:
+        manifest = spark.createDataFrame([], hospital_versions.MANIFEST_DDL)
     ledger = snapshots.read_latest(spark, ledger_root, before=v)
     if ledger is None:
         ledger = read_table(spark, folder, "extract_ledger")
-    if old_outputs is None:
-        old_outputs = spark.createDataFrame([], "hospital_key string, silver_relpath string")
     land = Landing(spark, folder, run_ts=run_ts, files=files, hospitals=hospitals)
-    plan = rf.plan_incremental_extract(selected_hashes(land), ledger, force, outputs=old_outputs)
+    plan = rf.plan_incremental_extract(selected_hashes(land), ledger, force, outputs=manifest)
     plan = land._keep(plan, "plan")
     todo = plan.where(F.col("action") == "extract").select("hospital_key")
 
     extract = Landing(spark, folder, run_ts=run_ts, files=land.files, hospitals=todo, only_selected=True)
     failed = land._keep(_file_errors(extract).join(extract.selected.select("file_id", "hospital_key"), "file_id")
                         .select("hospital_key").distinct(), "failed")
-    done = todo.join(failed, "hospital_key", "left_anti")
+    done = land._keep(todo.join(failed, "hospital_key", "left_anti"), "done")
     raw_bench = read_table(spark, folder, "medicare_benchmarks")
     snapshot = bm.benchmark_snapshot(raw_bench).first()["snapshot"]
-    fresh = extract.canonical().join(done, "hospital_key", "left_semi").select(*CANONICAL_COLUMNS)
-    if old_rates is not None:
-        kept = old_rates.join(done, "hospital_key", "left_anti").select(*CANONICAL_COLUMNS)
-        fresh = kept.unionByName(fresh)
-    # Kept rows are joined again too, so that one table never mixes two Medicare snapshots.
-    fresh = bm.rebenchmark_rates(fresh, bm.load_benchmarks(raw_bench), snapshot)
-    nparts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = fresh.repartition(nparts, "hospital_key", "source_file_name")
-    written = snapshots.write_version(table, rates_root, v, partition_by=["hospital_key"])
+    kept = manifest.join(done, "hospital_key", "left_anti")
+    stale = kept.where(F.col("benchmarks") != snapshot)
+    changed = hospital_versions.read_hospitals(spark, rates_root, stale).unionByName(
+        extract.canonical().join(done, "hospital_key", "left_semi").select(*CANONICAL_COLUMNS))
+    # Stored before the write, which reads its input twice: to find ranges of rows, and to write them.
+    changed = land._keep(bm.rebenchmark_rates(changed, bm.load_benchmarks(raw_bench), snapshot), "changed")
+    hospital_versions.write_hospitals(changed, rates_root, v)
 
     recorded = done.withColumn("silver_relpath", F.concat(F.lit("hospital_key="), F.col("hospital_key")))
-    outputs = old_outputs.select("hospital_key", "silver_relpath").join(done, "hospital_key", "left_anti") \
-        .unionByName(recorded)
-    snapshots.write_version(outputs, outputs_root, v)
-    new_ledger = rf.update_ledger(plan, ledger, run_ts, recorded, failed)
-    snapshots.write_version(new_ledger, ledger_root, v)
-    return written.select(*CANONICAL_COLUMNS)
+    moved = stale.select("hospital_key", "silver_relpath").unionByName(recorded).select(
+        "*", F.lit(v).cast("long").alias("version"), F.lit(snapshot).alias("benchmarks"))
+    manifest = snapshots.write_version(kept.where(F.col("benchmarks") == snapshot).unionByName(moved), outputs_root, v)
+    snapshots.write_version(rf.update_ledger(plan, ledger, run_ts, recorded, failed), ledger_root, v)
+    return hospital_versions.read_hospitals(spark, rates_root, manifest)
+
+
+def current_rates(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The refreshed rate table of a state folder; empty before its first refresh."""
+    manifest = snapshots.read_latest(spark, os.path.join(state_dir, "outputs"))
+    if manifest is None:
+        return spark.createDataFrame([], CANONICAL_DDL)
+    return hospital_versions.read_hospitals(spark, os.path.join(state_dir, "rates"), manifest)
 
 
 def incremental_refresh(spark: SparkSession, folder: str, state_dir: str | None = None,

@@ -6,8 +6,8 @@ take the highest committed number. Writing the same number again (a retried run
 replayed micro-batch) replaces that snapshot with identical content, so a retry never
 applies a change twice, and nothing is ever deleted.
 
-Meant for per-hospital state (ledger, artifact history, layout snapshots, the in-scope
-rate table): thousands to millions of rows, rewritten whole at each version.
+Meant for per-hospital state (ledger, artifact history, layout snapshots, manifests):
+thousands to millions of rows, rewritten whole at each version.
 """
 
 from __future__ import annotations

@@ -163,7 +163,6 @@ def stream_rate_refresh(spark: SparkSession, folder: str, state_dir: str | None
     """
     base = state_dir or new_output_dir(spark, "rate_state")
     landed_root, ckpt = os.path.join(base, "landed_files"), checkpoint_dir or os.path.join(base, "_checkpoint")
-    rates_root = os.path.join(base, "rates")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.dropDuplicates(["file_id"]).write.mode("overwrite").parquet(_batch_folder(landed_root, batch_id))
@@ -174,6 +173,4 @@ def stream_rate_refresh(spark: SparkSession, folder: str, state_dir: str | None
 
     run_stream(table_stream(spark, source or table_path(folder, "mrf_files"), max_files_per_trigger), handle, ckpt,
                f"rate_refresh_{os.path.basename(base)}")
-    # Until a file with charges lands, the table is empty and has no columns of its own.
-    rates = snapshots.read_latest(spark, rates_root, schema=CANONICAL_DDL)
-    return spark.createDataFrame([], CANONICAL_DDL) if rates is None else rates.select(*CANONICAL_COLUMNS)
+    return rfp.current_rates(spark, base)

@@ -4,9 +4,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from landing_zone import write_zone
 from pricelens.plans import refresh
 from compare import same_rows, spark_rows
 from pricelens.schemas import CANONICAL_COLUMNS
+from pricelens.sinks.partitioned import read_by_hospital
 
 # Columns that differ between runs by design: the run time.
 RUN_STAMPS = {"extracted_at"}
@@ -52,16 +54,36 @@ def test_changed_ledger_reextracts_only_that_hospital(spark, sf0001, scratch):
     edited = ledger.withColumn("source_content_sha256", F.when(F.col("hospital_key") == victim, F.lit("x"))
                                .otherwise(F.col("source_content_sha256")))
     snapshots.write_version(edited, root, v + 1)
-    rates_root = os.path.join(scratch, "rates")
-    snapshots.write_version(snapshots.read_version(spark, rates_root, v), rates_root, v + 1, ["hospital_key"])
     before = snapshots.read_latest(spark, root)
-    refresh.incremental_refresh(spark, sf0001, state_dir=scratch)
+    count = refresh.current_rates(spark, scratch).count()
+    again = refresh.incremental_refresh(spark, sf0001, state_dir=scratch)
+    assert again.count() == count
+    # The new version's folder holds the victim alone; the other hospitals' files stay where they were.
+    written = read_by_hospital(spark, snapshots.version_path(os.path.join(scratch, "rates"), v + 2))
+    assert {r.hospital_key for r in written.select("hospital_key").distinct().collect()} <= {victim}
     after = refresh.current_ledger(spark, scratch)
     changed = (after.alias("a").join(before.alias("b"), "hospital_key")
                .where(F.col("a.recorded_at") != F.col("b.recorded_at")).select("hospital_key").collect())
     assert [r[0] for r in changed] == [victim]
 
 
+def test_a_new_medicare_table_reaches_hospitals_that_did_not_change(spark, sf0001, scratch):
+    """The files and the Medicare payments are made up for the test."""
+    head = "description,code|1,code|1|type,payer_name,plan_name,standard_charge|negotiated_dollar\n"
+    zone = write_zone(spark, os.path.join(scratch, "zone"), [
+        (key, f"{key}_standardcharges.csv", (head + f"Knee,27447,CPT,P,Q,{amount}\n").encode())
+        for key, amount in (("0001", 900), ("0002", 800))])
+    table = os.path.join(zone, "medicare_benchmarks.parquet")
+    spark.read.parquet(os.path.join(sf0001, "extract_ledger.parquet")).limit(0).write.parquet(os.path.join(zone, "extract_ledger.parquet"))
+    spark.read.parquet(os.path.join(sf0001, "medicare_benchmarks.parquet")).limit(0).write.parquet(table)
+    state = os.path.join(scratch, "state")
+    first = {(r.hospital_key, r.negotiated_amount): r.cms_snapshot_hash for r in refresh.incremental_refresh(spark, zone, state).collect()}
+    assert set(first) == {("0001", 900.0), ("0002", 800.0)}
+    spark.read.parquet(os.path.join(sf0001, "medicare_benchmarks.parquet")).write.mode("overwrite").parquet(table)
+    second = {(r.hospital_key, r.negotiated_amount): r.cms_snapshot_hash for r in refresh.incremental_refresh(spark, zone, state).collect()}
+    assert set(second) == set(first) and len(set(second.values())) == 1 and set(second.values()) != set(first.values())
+
+
 def test_plan_reasons_follow_their_order(spark):
     from pricelens.operators.refresh import plan_incremental_extract
 
