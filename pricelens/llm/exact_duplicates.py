@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from pricelens.llm.storage import stored
 from pricelens.sources.tables import read_table
 
-#: Runs at the leaves of the merge tree, and how many of them meet at each level above.
-RUNS, FAN_IN = 64, 8
+#: The merge tree has 2 ** RUN_BITS runs at its leaves. Each level merges 2 ** LEVEL_BITS neighbours into one.
+RUN_BITS, LEVEL_BITS = 6, 3
+#: A run is cut into ranges by the leading hex digits of its digests, so that a merge is many tasks.
+RANGE_DIGITS = 3
+_KEY = ["text_sha256", "proof", "size"]
 
 
 def folded(text: Column) -> Column:
@@ -19,6 +22,15 @@ def folded(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _merged(runs: DataFrame) -> DataFrame:
+    """One entry per run and text: the surviving id and the number of copies.
+
+    A maximum over structs is taken over sorted rows: each task sorts by digest, and equal ones meet as neighbours.
+    """
+    best = runs.groupBy("range", "run", *_KEY).agg(F.max(F.struct("keep_id")).alias("best"), F.sum("group_size").alias("group_size"))
+    return best.select("range", "run", *_KEY, "best.keep_id", "group_size")
+
+
 def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Find equal texts and the row of each that stays: the one with the largest doc_id.
 
@@ -26,25 +38,20 @@ def exact_duplicate_groups(docs: DataFrame) -> DataFrame:
     identical after lower-casing A-Z; null counts as empty. Returns one row per input row: doc_id,
     keep_id, group_size, kept, text_sha256 (lower-case hex).
 
-    Digests are dealt into runs by doc_id. Each level of the tree merges FAN_IN runs: equal digests,
-    verified by a second hash and the text's length, become one entry with the surviving id and a
-    count. A text with very many copies so shrinks to one entry a run before its runs meet.
+    Digests are dealt into runs by doc_id and sorted within each. Round by round, the runs whose numbers
+    differ in their last bits are merged, range by range: equal digests, verified by a second hash and
+    the text's length, become one entry with the surviving id and a count. A text with very many copies
+    so shrinks to one entry a run before runs meet.
     """
-    text = folded(F.col("text"))
-    digests = stored(docs.select("doc_id", text.alias("text")).select(
+    digests = stored(docs.select("doc_id", folded(F.col("text")).alias("text")).select(
         "doc_id", F.sha2("text", 256).alias("text_sha256"), F.xxhash64("text").alias("proof"), F.octet_length("text").alias("size")))
-    key = ["text_sha256", "proof", "size"]
-    runs = digests.select(*key, F.pmod(F.xxhash64("doc_id"), F.lit(RUNS)).alias("run"),
-                          F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    width = RUNS
-    while True:
-        runs = runs.groupBy(*key, "run").agg(F.max("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-        if width == 1:
-            break
-        width = max(1, width // FAN_IN)
-        runs = runs.withColumn("run", F.pmod("run", F.lit(width)))
-    copied = stored(runs.where("group_size > 1").drop("run"))
-    return digests.join(copied, key, "left").select(
+    runs = _merged(digests.select(
+        F.substring("text_sha256", 1, RANGE_DIGITS).alias("range"), F.pmod(F.xxhash64("doc_id"), F.lit(1 << RUN_BITS)).alias("run"),
+        *_KEY, F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size")))
+    for _ in range(0, RUN_BITS, LEVEL_BITS):
+        runs = _merged(runs.withColumn("run", F.shiftright("run", LEVEL_BITS)).repartition("range", "run"))
+    copied = stored(runs.where("group_size > 1").drop("range", "run"))
+    return digests.join(copied, _KEY, "left").select(
         "doc_id", F.coalesce("keep_id", "doc_id").alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
         (F.coalesce("keep_id", "doc_id") == F.col("doc_id")).alias("kept"), "text_sha256")
 
