@@ -93,8 +93,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
 
     A host's expected share of good documents is its own mean shrunk towards the global mean, and a
     path's is shrunk towards its host's. The shrinkage is estimated from how much hosts differ
-    beyond chance (empirical Bayes), so a site with few documents says little. The text's log odds
-    then move by how far the path's log odds are from the global ones.
+    beyond chance (empirical Bayes), so a site with few documents says little. The judged document is
+    no part of its site's record; a site without other documents has the global share. The text's log
+    odds then move by how far the path's log odds are from the global ones.
     """
     mean, scale, weights = fit_text_model(docs, labels)
 
@@ -124,13 +125,17 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: str = "source", path
     chance = prior * (1 - prior)
     between = max((apart - max(total.hosts - 1, 0) * chance) / max(total.n or 1, 1), chance / 10_000)
     strength = max(chance / between - 1, 1.0)
-    host_mean = (F.col("host_good") + strength * prior) / (F.col("host_n") + strength)
-    sites = paths.join(hosts, "host").withColumn("site_score", (F.col("good") + strength * host_mean) / (F.col("n") + strength))
-    sites = stored(sites.select("host", "path", F.least(F.greatest("site_score", F.lit(0.001)), F.lit(0.999)).alias("site_score")))
+    sites = stored(paths.join(hosts, "host"))
+    # A document's own score is left out of its site's record, or it would count twice.
+    own, one = F.when(F.col("blank"), 0.0).otherwise(F.col("text_score")), F.when(F.col("blank"), 0).otherwise(1)
+    host_mean = (F.col("host_good") - own + strength * prior) / (F.col("host_n") - one + strength)
+    site_score = (F.col("good") - own + strength * host_mean) / (F.col("n") - one + strength)
+    rows = rows.join(sites, ["host", "path"], "left").fillna(0, ["n", "good", "host_n", "host_good"])
+    rows = rows.withColumn("site_score", F.least(F.greatest(site_score, F.lit(0.001)), F.lit(0.999)))
     logit = lambda p: F.log(p / (1 - p))
     judged = 1 / (1 + F.exp(-(F.col("odds") + logit(F.col("site_score")) - float(np.log(prior / (1 - prior))))))
     quality = F.when(F.col("blank"), 0.0).otherwise(judged)
-    return (rows.join(sites, ["host", "path"], "left").withColumn("quality", quality)
+    return (rows.withColumn("quality", quality)
             .select("doc_id", "text_score", "site_score", "quality", (F.col("quality") >= THRESHOLD).alias("keep")))
 
 
