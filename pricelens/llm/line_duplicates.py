@@ -10,7 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricelens.llm.near_duplicates import SIMILARITY, WIDTH, close_by_sketch, probable_members, similar_rows
+from pricelens.llm.membership import probable_members, split_by_members
+from pricelens.llm.near_duplicates import SIMILARITY, WIDTH, close_by_sketch, similar_rows
 from pricelens.llm.storage import stored
 from pricelens.llm.words import chunks, mixed, rolled, short_runs, split_words
 from pricelens.sources.tables import read_table
@@ -172,7 +173,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     `docs` needs doc_id (unique) and text. removed_lines lists the numbers of the removed lines, from
     0; it is empty where nothing went. A null text stays null.
     """
-    joined = docs.drop("removed_lines").join(removed_lines(docs), "doc_id", "left")
+    removed = removed_lines(docs)
+    touched, whole = split_by_members(removed, docs.drop("removed_lines"), "doc_id")
+    joined = touched.join(removed, "doc_id", "left").unionByName(whole, allowMissingColumns=True)
     kept = F.expr("array_join(filter(split(text, '\\n', -1), (line, k) -> not array_contains(removed_lines, cast(k as bigint))), '\\n')")
     text = F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(kept)
     nothing = F.array().cast("array<bigint>")

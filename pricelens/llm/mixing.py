@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricelens.llm.membership import split_by_members
 from pricelens.llm.running_sums import spread, with_sum_before
 from pricelens.llm.storage import stored
 from pricelens.sources.tables import read_table
@@ -93,13 +94,19 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     """The documents of the mix, each as often as it is used.
 
     Documents of one leaf that have the same doc_id, or none, cannot be told apart: all are used as
-    often as the one used most.
+    often as the one used most. Names of columns must not start with an underscore.
     """
-    used = mix_sources(docs).groupBy("doc_id", *LEVELS).agg(F.max("epochs").alias("_epochs")).where("_epochs > 0")
-    used = stored(used.select(F.col("doc_id").alias("_id"), F.concat_ws("\x01", *LEVELS).alias("_used_leaf"), "_epochs"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_leaf") == F.col("_used_leaf"))
-    return (docs.withColumn("_leaf", F.concat_ws("\x01", *_leaf_columns())).join(used, same)
-            .withColumn("_epoch", F.explode(F.sequence(F.lit(1), "_epochs"))).select(*docs.columns))
+    used = stored(mix_sources(docs).groupBy(F.col("doc_id").alias("_id"), F.concat_ws("\x01", *LEVELS).alias("_leaf"))
+                  .agg(F.max("epochs").alias("_epochs")))
+    # Most documents of a leaf have its usual number of epochs, so only the texts of the others are shuffled.
+    usual = stored(used.groupBy("_leaf").agg(F.mode("_epochs", True).alias("_usual")))
+    special = stored(used.join(usual, "_leaf").where("_epochs <> _usual").select("_id", F.col("_leaf").alias("_special"), "_epochs"))
+    placed = docs.withColumn("_leaf", F.concat_ws("\x01", *_leaf_columns())).join(usual, "_leaf")
+    near, far = split_by_members(special.select(F.col("_id").alias("doc_id")), placed, "doc_id")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_leaf") == F.col("_special"))
+    epochs = F.coalesce("_epochs", "_usual")
+    return (near.join(special, same, "left").unionByName(far, allowMissingColumns=True).where(epochs > 0)
+            .withColumn("_epoch", F.explode(F.sequence(F.lit(1), epochs))).select(*docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

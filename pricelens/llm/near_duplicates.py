@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
+from pricelens.llm.membership import probable_members
 from pricelens.llm.partenum import (
     PARITY_BITS, overlap, parity_sketch, signatures, skipped_signatures,
 )
@@ -22,8 +23,6 @@ from pricelens.sources.tables import read_table
 WIDTH, SIMILARITY = 5, 80
 #: A signature held by more sets than this is common; only sets with many of those are paired by them.
 COMMON = 24
-#: Bits of the filter that keeps documents without candidates out of the exact check's shuffle.
-FILTER_BITS = 1 << 25
 
 
 def _set_id(items: np.ndarray) -> int:
@@ -105,21 +104,6 @@ def similar_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def probable_members(members: DataFrame, docs: DataFrame, key: str) -> DataFrame:
-    """Keep the rows of `docs` whose key may be in `members`, without shuffling them.
-
-    The members set bits in a bitmap of FILTER_BITS bits (4 MB), which is broadcast. It never loses
-    a member; when members outnumber the bits it lets more other rows through.
-    """
-    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    bits = members.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("bucket")).agg(
-        F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bitmap"))
-    byte = F.expr("conv(hex(substring(bitmap, cast(bitmap_bit_position(slot) div 8 as int) + 1, 1)), 16, 10)").cast("int")
-    marked = F.expr("shiftleft(1, cast(bitmap_bit_position(slot) % 8 as int))")
-    return (docs.withColumn("slot", slot).withColumn("bucket", F.expr("bitmap_bucket_number(slot)"))
-            .join(F.broadcast(bits), "bucket").where(byte.bitwiseAND(marked) > 0).drop("slot", "bucket", "bitmap"))
-
-
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Of the candidate pairs (a, b) of set names, those that reach the similarity exactly."""
     sized = sets.select("set_id", "n_shingles", "sketch")
