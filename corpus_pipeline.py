@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm.line_duplicates import without_repeated_lines
+from pricelens.llm.membership import without_members
 from pricelens.llm.mixing import mixed_documents
 from pricelens.llm.near_duplicates import near_duplicate_groups
 from pricelens.llm.packing import pack_documents
@@ -24,7 +25,7 @@ from pricelens.sources.tables import read_table
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     judged = score_quality(docs, read_table(spark, folder, "labels"))
-    return docs.join(stored(judged.where("not keep").select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    return without_members(stored(judged.where("not keep").select("doc_id").distinct()), docs, "doc_id")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +38,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of near-duplicate documents, keep the one with the smallest doc_id."""
     groups = near_duplicate_groups(docs)
-    return docs.join(stored(groups.where("doc_id <> component_id").select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+    return without_members(stored(groups.where("doc_id <> component_id").select("doc_id").distinct()), docs, "doc_id")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
