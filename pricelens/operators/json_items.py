@@ -165,6 +165,7 @@ def document_status(outlines: DataFrame, elements: DataFrame) -> DataFrame:
     ok = F.coalesce(found & keys.isNotNull() & F.coalesce("_sound", F.lit(True)) & tight, F.lit(False))
     return docs.select("file_id", ok.alias("doc_ok"), F.when(ok, keys).alias("top_keys"),
                        F.when(ok, F.get_json_object("outline", "$.version")).alias("version_raw"),
+                       F.when(ok, F.get_json_object("outline", "$.last_updated_on")).alias("last_updated_on"),
                        F.when(ok, F.col("first_item_text")).alias("first_item_text"))
 
 

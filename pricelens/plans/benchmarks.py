@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.operators import benchmarks as bm
+from pricelens.operators import price_estimates
 from pricelens.operators import provider_ids as ids
+from pricelens.operators.dashboard import load_dashboard_rates
 from pricelens.session import new_output_dir
 from pricelens.sinks.partitioned import write_by_hospital
 from pricelens.sources.tables import read_table
@@ -58,6 +60,12 @@ def dataset_dq_flags(spark, folder, snapshot=None):
     return bm.dataset_dq_flags(out)
 
 
+def estimate_commercial_prices(spark, folder):
+    """What insurers pay at every Medicare provider, from the ratios of its peers."""
+    rates = load_dashboard_rates(read_table(spark, folder, "rate_exports"))
+    return price_estimates.estimate_commercial_prices(rates, build_provider_benchmarks(spark, folder))
+
+
 def assign_provider_ids(spark, folder, out_dir=None):
     """Medicare ids of the roster's hospitals. Those with several candidates are also written apart, for review."""
     target = out_dir or new_output_dir(spark, "provider_ids")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import dashboard as dash
 from pricelens.operators import export_stats as stats
+from pricelens.operators import price_comparison
 from pricelens.operators import ratio_stats as ratios
 from pricelens.session import new_output_dir
 from pricelens.sinks import exports
@@ -72,6 +73,10 @@ def payer_comparison(spark, folder):
     return ratios.payer_comparison(dashboard_rates(spark, folder))
 
 
+def payer_head_to_head(spark, folder):
+    return price_comparison.payer_head_to_head(dashboard_rates(spark, folder))
+
+
 def ratio_eligibility(spark, folder):
     return ratios.ratio_eligibility(dashboard_rates(spark, folder))
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from pricelens.operators import publishing as pub
+from pricelens.operators import rate_history as history
 from pricelens.session import new_output_dir
 from pricelens.sinks.partitioned import write_by_hospital
 from pricelens.sources.tables import read_table
@@ -30,3 +31,11 @@ def publish_refresh(spark: SparkSession, folder: str, out_dir: str | None = None
     write_by_hospital(pub.published_rates(published, refreshed, report), os.path.join(target, "rates"))
     pub.held_back_rates(refreshed, report).write.parquet(os.path.join(target, "held_back"))
     return report
+
+
+def rate_history(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The versions of every rate over both exports, each added as one run to a history table under ``out_dir``."""
+    target = out_dir or new_output_dir(spark, "rate_history")
+    for run, table in enumerate(("rate_exports", "refreshed_rates"), 1):
+        history.add_run(spark, target, read_table(spark, folder, table), run)
+    return history.read_history(spark, target)
