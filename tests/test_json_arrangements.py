@@ -1,7 +1,11 @@
 """Price documents give the same items however their JSON is laid out in lines. All documents are made up."""
 
 import json
+import tracemalloc
 
+import pyarrow as pa
+
+from pricelens.operators import json_items
 from pricelens.operators.json_items import json_documents
 
 ITEMS = [{"description": f"item {k}, {{odd}} ]", "code_information": [{"code": "1"}, {"code": str(k)}], "standard_charges": [{"minimum": k}]}
@@ -39,3 +43,28 @@ def test_items_do_not_depend_on_line_breaks(spark):
     assert all(status[k].doc_ok and status[k].version_raw == "2.2.0" and set(status[k].top_keys) == set(DOCUMENT) for k in FORMS)
     assert status[20].doc_ok and status[20].version_raw == "3.0" and status[20].top_keys == ["version", "other"]
     assert not any(status[k].doc_ok for k in (21, 22, 23, 24, 26)) and set(found) == set(FORMS) and status[27].doc_ok
+
+
+def cut(lines):
+    n = len(lines)
+    batch = pa.record_batch({"file_id": pa.array([7] * n), "line_no": pa.array(range(n)), "text": lines,
+                             "depth_before": pa.array([2] * n), "depth_after": pa.array([2] * n)})
+    return batch, pa.Table.from_batches(json_items._cut_lines(iter([batch])))
+
+
+def test_cutting_lines_takes_little_memory():
+    lines = [json.dumps(ITEMS) + "," for _ in range(20_000)]
+    tracemalloc.start()
+    batch, pieces = cut(lines)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert pieces.num_rows == 2 * len(lines) and peak < 3 * batch.nbytes
+
+
+def test_lines_are_cut_alike_in_any_portions(monkeypatch):
+    lines = ['{"a": "x\\\\"}, {"b": "\\",]"}', "", None, '}, {"c": "\\\\\\"}, "}', '"é,", [1, 2], {}', ","]
+    whole = cut(lines)[1].to_pylist()
+    assert [p["text"] for p in whole][:2] == ['{"a": "x\\\\"}', ' {"b": "\\",]"}']
+    for size in (1, 5, 30):
+        monkeypatch.setattr(json_items, "_CUT_BYTES", size)
+        assert cut(lines)[1].to_pylist() == whole
