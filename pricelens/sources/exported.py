@@ -5,13 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricelens.operators.csv_records import assemble_records, number_records, split_cells
 from pricelens.schemas import CANONICAL_FIELDS, conform
 
 
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The file's lines (line_no, text), read in parts. Numbers rise through the file, with gaps."""
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_id"), F.col("value").alias("text"))
+    # A part has fewer lines than bytes, so the numbers that count on from its first byte never reach the next part.
+    first = lines.groupBy("_start").agg(F.min("_id").alias("_first"))
+    return lines.join(F.broadcast(first), "_start").select((F.col("_start") + F.col("_id") - F.col("_first")).alias("line_no"), "text")
+
+
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The rates of a CSV export, by column name. An empty cell is null; cells may hold line breaks."""
-    cells = spark.read.csv(path, header=True, multiLine=True, quote='"', escape='"', lineSep="\n")
-    return conform(cells.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in cells.columns]))
+    """The rates of a CSV export, by column name. An empty cell is null; cells may hold line breaks.
+
+    The file is read in parts: which lines belong to one record is found from all lines' quotes.
+    """
+    lines = _numbered_lines(spark, path).select(F.lit(0).cast("long").alias("file_id"), "line_no", "text")
+    records = assemble_records(number_records(lines)).select("record_no", split_cells(F.col("text")).alias("cells"))
+    names = records.where("record_no = 0").first()["cells"]
+    return conform(records.where("record_no > 0").select(
+        *[F.nullif(F.get("cells", F.lit(k)), F.lit("")).alias(name) for k, name in enumerate(names)]))
 
 
 def read_exported_jsonl(spark: SparkSession, path: str) -> DataFrame:

@@ -3,11 +3,13 @@
 import os
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from pricelens.operators.provider_ids import assign_provider_ids
 from pricelens.operators.publishing import held_back_rates, publication_report, published_rates, refresh_state_diff
 from pricelens.schemas import conform
 from pricelens.sinks.exports import export_rates_csv, export_rates_jsonl
-from pricelens.sources.exported import read_exported_jsonl, reload_exports
+from pricelens.sources.exported import _numbered_lines, read_exported_csv, read_exported_jsonl, reload_exports
 
 FIELDS = "hospital_key string, payer_name string, negotiated_amount double, source_row_index long, extracted_at timestamp"
 OLD, NEW = datetime(2026, 1, 5), datetime(2026, 2, 5)
@@ -74,6 +76,22 @@ def test_exports_read_back_equal(spark, scratch):
         assert sorted(map(str, back.where(f"export_format = '{kind}'").drop("export_format").collect())) == wanted
 
 
+def test_csv_exports_are_read_in_parts(spark, scratch):
+    rates = _rates(spark, [("a", f'p{k}\n"{k}",\n\n' if k % 3 else f"p{k}", 0.5 + k, k) for k in range(60)])
+    export_rates_csv(rates, scratch).unpersist()
+    path = os.path.join(scratch, "combined.csv")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    try:
+        lines = _numbered_lines(spark, path).withColumn("part", F.spark_partition_id()).orderBy("line_no").collect()
+        back = read_exported_csv(spark, path).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len({r.part for r in lines}) > 5 and len({r.line_no for r in lines}) == len(lines)
+    with open(path.removeprefix("file:"), newline="") as f:
+        assert "".join(r.text + "\n" for r in lines) == f.read()
+    assert sorted(map(str, back)) == sorted(map(str, rates.collect()))
+
+
 def test_json_lines_that_are_no_rates_are_skipped(spark, scratch):
     lines = ['{"payer_name": "p", "hospital_key": "a"}', "", "[1]", "7", '"text"', "null", '[{"payer_name": "q"}]']
     spark.createDataFrame([(line,) for line in lines], "value string").write.text(scratch)
