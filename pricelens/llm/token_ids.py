@@ -11,7 +11,7 @@ import pyarrow as pa
 from pricelens.llm.words import Words, split_words
 
 #: Distinct words, and distinct pre-tokens, remembered by a worker before it starts over.
-REMEMBERED, PIECES = 800_000, 200_000
+REMEMBERED, PIECES = 400_000, 50_000
 
 
 @dataclass
@@ -74,7 +74,7 @@ class WordEncoder:
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
         distinct, where, back = np.unique(words.hashes, return_index=True, return_inverse=True)
         if len(self.keys) > REMEMBERED:
-            self.keys, self.first, self.size, self.ids = self.keys[:0], self.first[:0], self.size[:0], self.ids[:0]
+            self.keys, self.first, self.size, self.ids = (np.zeros(0, x.dtype) for x in (self.keys, self.first, self.size, self.ids))
         new = ~np.isin(distinct, self.keys, assume_unique=True)
         if new.any():
             self._learn(words, distinct[new], where[new])
