@@ -1,5 +1,7 @@
 """Column cleaning on small built rows, odd values included."""
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,3 +47,12 @@ def test_ein_and_family(spark):
     assert _apply(spark, c.ein_from_file_name, names) == ["123456789", None, None]
     versions = ["2.0.0", "V3.0.0_Wide_CSV_Format", "1.2.0", "version 3", None, "10.1"]
     assert _apply(spark, c.template_family, versions) == ["v2", "v3", "v2", "v3", "unknown", "unknown"]
+
+
+def test_whitespace_is_trimmed_in_one_pass(spark):
+    odd = "\t\r\n\x0b\x85\u00a0\u1680\u2003\u2028\u202f\u205f\u3000 "
+    assert _apply(spark, c.strip, [f"{odd}a b{odd}", odd, "", None, "\u200bx"]) == ["a b", "", "", None, "\u200bx"]
+    long = f"a{' ' * 400_000}b"
+    began = time.perf_counter()
+    assert _apply(spark, c.strip, [f" {long} "]) == [long]
+    assert time.perf_counter() - began < 15  # a search from each of these spaces takes minutes
