@@ -28,7 +28,7 @@ from pricelens.schemas import CANONICAL_COLUMNS, CANONICAL_DDL
 from pricelens.session import new_output_dir
 from pricelens.sinks import hospital_versions, snapshots
 from pricelens.sources import landed
-from pricelens.sources.tables import read_table
+from pricelens.sources.tables import empty_table, read_table
 
 
 def selected_hashes(land: Landing) -> DataFrame:
@@ -136,7 +136,7 @@ def refresh_hospitals(spark: SparkSession, folder: str, state_dir: str, force: b
     v = version or max(snapshots.next_version(spark, root) for root in (outputs_root, ledger_root))
     manifest = snapshots.read_latest(spark, outputs_root, before=v)
     if manifest is None:
-        manifest = spark.createDataFrame([], hospital_versions.MANIFEST_DDL)
+        manifest = empty_table(spark, hospital_versions.MANIFEST_DDL)
     ledger = snapshots.read_latest(spark, ledger_root, before=v)
     if ledger is None:
         ledger = read_table(spark, folder, "extract_ledger")
@@ -171,7 +171,7 @@ def current_rates(spark: SparkSession, state_dir: str) -> DataFrame:
     """The refreshed rate table of a state folder; empty before its first refresh."""
     manifest = snapshots.read_latest(spark, os.path.join(state_dir, "outputs"))
     if manifest is None:
-        return spark.createDataFrame([], CANONICAL_DDL)
+        return empty_table(spark, CANONICAL_DDL)
     return hospital_versions.read_hospitals(spark, os.path.join(state_dir, "rates"), manifest)
 
 

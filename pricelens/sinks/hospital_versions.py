@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pricelens.schemas import CANONICAL_COLUMNS, CANONICAL_DDL
 from pricelens.sinks.partitioned import write_by_hospital
 from pricelens.sinks.snapshots import version_path
+from pricelens.sources.tables import empty_table
 
 #: ``benchmarks`` is the content id of the Medicare table that the hospital's rates were joined to.
 MANIFEST_DDL = "hospital_key string, silver_relpath string, version long, benchmarks string"
@@ -27,7 +28,7 @@ def read_hospitals(spark: SparkSession, root: str, manifest: DataFrame) -> DataF
     """The current rates of the manifest's hospitals; only folders that it names are read."""
     paths = [version_path(root, r.version) for r in manifest.select("version").distinct().collect()]
     if not paths:
-        return spark.createDataFrame([], CANONICAL_DDL)
+        return empty_table(spark, CANONICAL_DDL)
     rates = spark.read.schema(f"{CANONICAL_DDL}, v long").option("basePath", root).parquet(*paths)
     current = manifest.select("hospital_key", F.col("version").alias("v"))
     return rates.join(current, ["hospital_key", "v"], "left_semi").select(*CANONICAL_COLUMNS)

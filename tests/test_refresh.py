@@ -8,7 +8,9 @@ from landing_zone import write_zone
 from pricelens.plans import refresh
 from compare import same_rows, spark_rows
 from pricelens.schemas import CANONICAL_COLUMNS
+from pricelens.sinks.hospital_versions import MANIFEST_DDL, read_hospitals
 from pricelens.sinks.partitioned import read_by_hospital
+from pricelens.sources.tables import empty_table
 
 # Columns that differ between runs by design: the run time.
 RUN_STAMPS = {"extracted_at"}
@@ -84,6 +86,13 @@ def test_a_new_medicare_table_reaches_hospitals_that_did_not_change(spark, sf000
     assert set(second) == set(first) and len(set(second.values())) == 1 and set(second.values()) != set(first.values())
 
 
+def test_empty_state_needs_no_tasks(spark, scratch):
+    """Tasks over an empty table would only start Python workers, one on every core."""
+    manifest = empty_table(spark, MANIFEST_DDL)
+    for table in (manifest, read_hospitals(spark, scratch, manifest), refresh.current_rates(spark, scratch)):
+        assert table.rdd.getNumPartitions() == 0 and table.collect() == []
+
+
 def test_plan_reasons_follow_their_order(spark):
     from pricelens.operators.refresh import plan_incremental_extract
 
